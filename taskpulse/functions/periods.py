@@ -22,5 +22,10 @@ def quarter_label(quarter="quarter") -> Column:
 
 
 def period_label(year="year", quarter="quarter") -> Column:
-    """Pivot column label such as 2024_Q3 or 2024_Undefined."""
-    return F.concat(_col(year).cast("string"), F.lit("_"), quarter_label(quarter))
+    """Pivot column label such as 2024_Q3 or 2024_Undefined; never NULL.
+
+    A NULL year (a task with neither dates nor a year in its stage name) reads
+    'Undefined' as well, so it never becomes a column named ``null``.
+    """
+    year_text = F.coalesce(_col(year).cast("string"), F.lit("Undefined"))
+    return F.concat(year_text, F.lit("_"), quarter_label(quarter))

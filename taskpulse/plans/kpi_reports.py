@@ -147,7 +147,9 @@ SELECT stage_id, stage_name,
 FROM stages
 """
 
-TASK_FACTS_SQL = f"""
+def facts_sql(tasks: str = "tasks") -> str:
+    """Fact-row SQL over any relation shaped like ``tasks``."""
+    return f"""
 WITH st AS ({STAGE_CLASSIFY_SQL}),
 t AS (
   SELECT t.task_id, t.project_id, t.stage_id, t.active,
@@ -158,7 +160,7 @@ t AS (
                             CAST(quarter(COALESCE(t.done_date, t.create_date)) AS VARCHAR)) END AS quarter,
          COALESCE(st.status, 'in_progress') AS status,
          COALESCE(st.is_done, FALSE) AS is_done
-  FROM tasks t LEFT JOIN st ON st.stage_id = t.stage_id
+  FROM {tasks} t LEFT JOIN st ON st.stage_id = t.stage_id
 ),
 a AS (SELECT DISTINCT task_id, user_id FROM task_assignees)
 SELECT t.task_id, a.user_id, t.project_id, t.stage_id, t.year, t.quarter, t.status,
@@ -166,8 +168,11 @@ SELECT t.task_id, a.user_id, t.project_id, t.stage_id, t.year, t.quarter, t.stat
 FROM t LEFT JOIN a ON a.task_id = t.task_id
 """
 
-TASK_KPI_SQL = f"""
-WITH f AS ({TASK_FACTS_SQL}),
+
+def kpi_sql(tasks: str = "tasks") -> str:
+    """KPI SQL over any relation shaped like ``tasks``."""
+    return f"""
+WITH f AS ({facts_sql(tasks)}),
 c AS (
   SELECT user_id, project_id, year, quarter,
          CAST(count(*) FILTER (WHERE status = 'backlog') AS BIGINT) AS backlog_count,
@@ -181,6 +186,10 @@ SELECT *, CAST(done_count AS DOUBLE) / CAST(total_count AS DOUBLE) * 100 AS done
 """
 
 
+TASK_FACTS_SQL = facts_sql()
+TASK_KPI_SQL = kpi_sql()
+
+
 def _regroup_sql(keys: str) -> str:
     return f"""
 WITH k AS ({TASK_KPI_SQL}),
