@@ -46,11 +46,19 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("change_id").agg(first).select("change_id", "_r.*")
 
 
-def with_closed(changes: DataFrame, stages: DataFrame) -> DataFrame:
-    """Flag changes that set a stage existing in ``stages`` with ``is_closed`` true."""
-    closed_ids = broadcast_bounded(
-        stages.where(F.col("is_closed")).select("stage_id").distinct()
-        .withColumn("_closed", F.lit(True)))
+def closed_stage_ids(stages: DataFrame) -> DataFrame:
+    """Ids of stages with ``is_closed`` true, checked small enough to broadcast."""
+    return broadcast_bounded(stages.where(F.col("is_closed")).select("stage_id").distinct()
+                             .withColumn("_closed", F.lit(True)))
+
+
+def with_closed(changes: DataFrame, stages: DataFrame, closed_ids: DataFrame | None = None) -> DataFrame:
+    """Flag changes that set a stage existing in ``stages`` with ``is_closed`` true.
+
+    ``closed_ids`` may pass a result of :func:`closed_stage_ids` computed once
+    and reused across many batches.
+    """
+    closed_ids = closed_stage_ids(stages) if closed_ids is None else closed_ids
     out = changes.join(closed_ids, "stage_id", "left")
     return out.withColumn("closed", F.coalesce(F.col("sets_stage") & F.col("_closed"), F.lit(False))) \
               .drop("_closed")

@@ -15,6 +15,7 @@ from taskpulse.functions import done_pct
 from taskpulse.operators import changelog, facts as facts_ops, kpi as kpi_ops, lifecycle
 from taskpulse.operators.replay import Replay, dedupe_changes, replay_log, with_closed, with_closed_at
 from taskpulse.plans.kpi_reports import kpi_sql
+from taskpulse.operators.incremental import TaskStateStore
 from taskpulse.schemas import COUNTS, KPI_KEYS
 from taskpulse.sources import load_tables, new_location, read_written, table_location, write_table
 
@@ -477,3 +478,46 @@ FROM tasks
 """
 TASK_PERIODS_SQL = f"SELECT task_id, x_year, x_quarter FROM ({_PERIODS_OF_TASKS})"
 STORED_PERIODS_SQL = _PERIODS_OF_TASKS
+
+
+def task_apply_in_batches(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> DataFrame:
+    """Apply post-export changes month by month, each month with the stage versions of its start.
+
+    Every month starts from the previous month's written snapshot and writes
+    its own, partitioned by period, so each step cuts the lineage and a rerun
+    can resume from any month.  Returns the final snapshot.
+    """
+    t = load_tables(spark, location)
+    log_path = write_table(lifecycle.changes_after(t.task_changes, export_time)
+                           .withColumn("month", F.date_trunc("month", "changed_at").cast("timestamp_ntz")),
+                           new_location(spark, "changes_after_export"), partition_by=["month"])
+    log = spark.read.parquet(log_path)
+    months = [r["month"] for r in log.select("month").distinct().orderBy("month").collect()]
+    snapshot = t.tasks
+    for month in months:
+        month_changes = log.where(F.col("month") == F.lit(month)).drop("month")
+        flagged = with_closed_at(month_changes, t.stage_versions, F.lit(month).cast("timestamp_ntz"))
+        step = lifecycle.apply_changes(snapshot, flagged)
+        path = write_table(step, new_location(spark, f"tasks_{month:%Y_%m}"), partition_by=["x_year", "x_quarter"])
+        snapshot = read_written(spark, path, schemas.TASKS)
+    return snapshot
+
+
+def task_incremental_merge(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> DataFrame:
+    """Merge each arrival day's post-export changes into the task table by upsert.
+
+    Days are taken in order of ``loaded_at``; each upserts only the tasks it
+    touches, re-applying a task's logged changes when a late one lands among
+    them.  Returns the task table after the last day.
+    """
+    t = load_tables(spark, location)
+    staged_path = write_table(
+        t.task_changes.where(F.col("changed_at") > F.lit(export_time))
+        .withColumn("load_date", F.to_date("loaded_at")),
+        new_location(spark, "changes_by_arrival"), partition_by=["load_date"])
+    staged = spark.read.parquet(staged_path)
+    days = [r["load_date"] for r in staged.select("load_date").distinct().orderBy("load_date").collect()]
+    store = TaskStateStore(spark, new_location(spark, "task_merge"), t.stages, snapshot=t.tasks)
+    for day in days:
+        store.apply_batch(int(day.strftime("%Y%m%d")), staged.where(F.col("load_date") == F.lit(day)))
+    return store.task_table()

@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
 
 
+def feed_glob(location: str, name: str = "task_changes") -> str:
+    """A glob matching a table's Parquet data as either one file or a folder of files.
+
+    The streaming file source needs a folder or a glob, never a bare file.
+    """
+    return f"{table_path(location, name)}*"
+
+
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of change-feed Parquet files as a stream, schema declared up front."""
     reader = spark.readStream.schema(schemas.TASK_CHANGES)
