@@ -7,6 +7,7 @@ the exported rows, changes up to it can be checked against them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -503,12 +504,18 @@ def task_apply_in_batches(spark: SparkSession, location: str, export_time=EXPORT
     return snapshot
 
 
-def task_incremental_merge(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> DataFrame:
+def task_incremental_merge(spark: SparkSession, location: str, export_time=EXPORT_TIME,
+                           parallel_days: int = 8) -> DataFrame:
     """Merge each arrival day's post-export changes into the task table by upsert.
 
-    Days are taken in order of ``loaded_at``; each upserts only the tasks it
-    touches, re-applying a task's logged changes when a late one lands among
-    them.  Returns the task table after the last day.
+    The post-export feed is staged once, partitioned by arrival date; it is
+    the log that lets a task's changes be re-applied when a late one lands.
+    Day ``d`` upserts the tasks it touches, each replayed from its snapshot row
+    through every change that arrived by ``d`` in ``(changed_at, change_id)``
+    order, a redelivered change counting once.  A day's upsert depends only on
+    the staged log, so up to ``parallel_days`` days run as concurrent Spark
+    jobs; reads resolve each task to its latest day, which is the date order
+    of the merges.  Returns the task table after the last day.
     """
     t = load_tables(spark, location)
     staged_path = write_table(
@@ -518,6 +525,12 @@ def task_incremental_merge(spark: SparkSession, location: str, export_time=EXPOR
     staged = spark.read.parquet(staged_path)
     days = [r["load_date"] for r in staged.select("load_date").distinct().orderBy("load_date").collect()]
     store = TaskStateStore(spark, new_location(spark, "task_merge"), t.stages, snapshot=t.tasks)
-    for day in days:
-        store.apply_batch(int(day.strftime("%Y%m%d")), staged.where(F.col("load_date") == F.lit(day)))
+
+    def merge_day(day) -> None:
+        today = staged.where(F.col("load_date") == F.lit(day)).select("task_id").distinct()
+        logged = staged.where(F.col("load_date") <= F.lit(day)).drop("load_date")
+        store.upsert(int(day.strftime("%Y%m%d")), today, logged)
+
+    with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+        list(pool.map(merge_day, days))
     return store.task_table()

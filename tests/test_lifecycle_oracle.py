@@ -47,3 +47,24 @@ def test_matches_reference_sql(spark, sf_small, odd_dir, which, module, name, sq
     location = sf_small if which == "sample" else odd_dir
     df = getattr(module, name)(spark, location)
     assert_same_rows(df, oracle(_duck(location), sql, df.columns))
+
+
+SLOW_CASES = [
+    ("task_apply_in_batches", L.TASK_APPLY_IN_BATCHES_SQL),
+    ("task_incremental_merge", L.TASK_INCREMENTAL_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SLOW_CASES, ids=[c[0] for c in SLOW_CASES])
+def test_batched_application_matches_reference_sql(spark, sf_tiny, name, sql):
+    df = getattr(L, name)(spark, sf_tiny)
+    assert_same_rows(df, oracle(_duck(sf_tiny), sql, df.columns))
+
+
+def test_stream_results_match_reference_sql(spark, sf_tiny):
+    from taskpulse.plans import stream_jobs as S
+    for name, sql in [("task_lifecycle_stream", S.TASK_LIFECYCLE_STREAM_SQL),
+                      ("completion_events_stream", S.COMPLETION_EVENTS_STREAM_SQL),
+                      ("kpi_live_stream", S.KPI_LIVE_STREAM_SQL)]:
+        df = getattr(S, name)(spark, sf_tiny)
+        assert_same_rows(df, oracle(_duck(sf_tiny), sql, df.columns))
