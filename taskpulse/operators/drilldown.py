@@ -5,7 +5,7 @@ Two modes:
 * ``exact`` filters the KPI's own fact rows on the cell's four keys (NULL
   equals NULL) and on the status, so it always lists exactly the tasks the
   cell counted, inactive ones included.
-* ``compat`` applies the filter of the original task application: a NULL key
+* ``compat`` applies the legacy drill-down filter that earlier reports used: a NULL key
   adds no condition, the year matches the stored ``x_year`` or an archive
   stage named after it, status words match anywhere in the stage name, tasks
   without a stage never count as in progress, and inactive tasks are hidden
@@ -110,7 +110,7 @@ def compat_scope(tasks: DataFrame, stages: DataFrame, assignees: DataFrame, cell
 
 def drill_compat(tasks: DataFrame, stages: DataFrame, assignees: DataFrame, cell: Cell,
                  metric: str | None = "total", include_inactive: bool = False) -> DataFrame:
-    """Tasks the original application lists for a cell and metric (unknown metric: total)."""
+    """Tasks the legacy filter lists for a cell and metric (unknown metric: total)."""
     metric = metric if metric in METRICS else "total"
     year = F.lit(cell.year) if _year_given(cell.year) else None
     scope = compat_scope(tasks, stages, assignees, cell, include_inactive)

@@ -148,7 +148,9 @@ def _scan_chunks(tr: DataFrame) -> DataFrame:
     seg_frame = (Window.partitionBy("task_id", "chunk", "seg").orderBy(*ORDER)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = out.withColumn("done_in", F.first("done_cand", ignorenulls=True).over(seg_frame))
-    prev = Window.partitionBy("task_id", "chunk").orderBy(*ORDER)
+    # ``seg`` never decreases along the order, so ordering by (seg, changed_at,
+    # change_id) is the same order and reuses the sort of the segment window.
+    prev = Window.partitionBy("task_id", "chunk").orderBy("seg", *ORDER)
     out = (out.withColumn("first_in_chunk", F.lag(F.lit(1)).over(prev).isNull())
               .withColumn("prev_stage_in", F.lag("stage_id_in").over(prev))
               .withColumn("prev_seg", F.lag("seg").over(prev))

@@ -21,7 +21,7 @@ def _compat(spark, location, cell, metric, include_inactive=False) -> DataFrame:
 
 
 def drill_total(spark: SparkSession, location: str, cell: Cell = DEFAULT_CELL) -> DataFrame:
-    """Active tasks in the cell's scope under the original application's filter."""
+    """Active tasks in the cell's scope under the legacy drill-down filter."""
     return _compat(spark, location, cell, "total")
 
 
