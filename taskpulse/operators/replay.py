@@ -137,25 +137,28 @@ def _transitions(ch: DataFrame, chunk_unit: str) -> DataFrame:
 
 
 def _scan_chunks(tr: DataFrame) -> DataFrame:
-    """Running state inside each (task, chunk), plus the same for the previous row."""
+    """Running state inside each (task, chunk), plus the same for the previous row.
+
+    Window expressions sharing a specification go in one ``select`` so Spark
+    evaluates them in a single pass over each window partition.
+    """
     frame = (Window.partitionBy("task_id", "chunk").orderBy(*ORDER)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = tr
-    for f in FIELDS:
-        out = out.withColumn(f"{f}_in", F.last(F.when(F.col(f"{f}_ev"), F.struct(F.col(f"{f}_val").alias("v"))),
-                                               ignorenulls=True).over(frame))
-    out = out.withColumn("seg", F.sum(F.col("done_reset").cast("int")).over(frame))
+    running = [F.last(F.when(F.col(f"{f}_ev"), F.struct(F.col(f"{f}_val").alias("v"))),
+                      ignorenulls=True).over(frame).alias(f"{f}_in") for f in FIELDS]
+    out = tr.select("*", *running, F.sum(F.col("done_reset").cast("int")).over(frame).alias("seg"))
     seg_frame = (Window.partitionBy("task_id", "chunk", "seg").orderBy(*ORDER)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = out.withColumn("done_in", F.first("done_cand", ignorenulls=True).over(seg_frame))
+    out = out.select("*", F.first("done_cand", ignorenulls=True).over(seg_frame).alias("done_in"))
     # ``seg`` never decreases along the order, so ordering by (seg, changed_at,
     # change_id) is the same order and reuses the sort of the segment window.
     prev = Window.partitionBy("task_id", "chunk").orderBy("seg", *ORDER)
-    out = (out.withColumn("first_in_chunk", F.lag(F.lit(1)).over(prev).isNull())
-              .withColumn("prev_stage_in", F.lag("stage_id_in").over(prev))
-              .withColumn("prev_seg", F.lag("seg").over(prev))
-              .withColumn("prev_done_in", F.lag("done_in").over(prev)))
-    return out
+    return out.select(
+        "*",
+        F.lag(F.lit(1)).over(prev).isNull().alias("first_in_chunk"),
+        F.lag("stage_id_in").over(prev).alias("prev_stage_in"),
+        F.lag("seg").over(prev).alias("prev_seg"),
+        F.lag("done_in").over(prev).alias("prev_done_in"))
 
 
 def _chunk_prefixes(scanned: DataFrame) -> DataFrame:
@@ -167,17 +170,15 @@ def _chunk_prefixes(scanned: DataFrame) -> DataFrame:
         F.col("s.changed_at").alias("last_changed_at"), F.col("s.change_id").alias("last_change_id"))
     running = (Window.partitionBy("task_id").orderBy("chunk")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = summary
-    for f in FIELDS:
-        out = out.withColumn(f"{f}_cum", F.last(f"{f}_sum", ignorenulls=True).over(running))
-    out = out.withColumn("seg2", F.sum(F.col("has_reset").cast("int")).over(running))
+    out = summary.select(
+        "*", *[F.last(f"{f}_sum", ignorenulls=True).over(running).alias(f"{f}_cum") for f in FIELDS],
+        F.sum(F.col("has_reset").cast("int")).over(running).alias("seg2"))
     seg_running = (Window.partitionBy("task_id", "seg2").orderBy("chunk")
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = out.withColumn("done_cum", F.first("done_sum", ignorenulls=True).over(seg_running))
+    out = out.select("*", F.first("done_sum", ignorenulls=True).over(seg_running).alias("done_cum"))
     before = Window.partitionBy("task_id").orderBy("chunk")
-    for f in FIELDS:
-        out = out.withColumn(f"{f}_pre", F.lag(f"{f}_cum").over(before))
-    return out.withColumn("done_pre", F.lag("done_cum").over(before))
+    return out.select("*", *[F.lag(f"{f}_cum").over(before).alias(f"{f}_pre") for f in FIELDS],
+                      F.lag("done_cum").over(before).alias("done_pre"))
 
 
 def _value(struct_col: Column, field: str) -> Column:
