@@ -199,3 +199,41 @@ def project_distinct_tasks(periods: DataFrame, assignees: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("task_count"),
                  F.count_if(F.col("status") == "done").alias("done_task_count"),
                  F.count_if(F.coalesce(F.col("_assigned"), F.lit(False))).alias("assigned_task_count")))
+
+
+def signed_counts(facts: DataFrame, sign: int) -> DataFrame:
+    """Fact rows as +1/-1 contributions to the KPI counts of their cell."""
+    return facts.select(*KPI_KEYS, "status", F.lit(sign).alias("_sign"))
+
+
+def count_delta(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """Per-cell change of the five counts when ``old_facts`` are replaced by ``new_facts``.
+
+    Only the replaced tasks' rows are aggregated, so a restatement costs as
+    much as the tasks that changed, not the whole KPI.  Cells whose counts do
+    not move are dropped.
+    """
+    both = signed_counts(old_facts, -1).unionByName(signed_counts(new_facts, 1))
+    sums = [F.sum(F.when(F.col("status") == s, F.col("_sign")).otherwise(0)).cast("long").alias(c)
+            for c, s in _STATUS_OF_COUNT.items()]
+    delta = both.groupBy(*KPI_KEYS).agg(*sums, F.sum("_sign").cast("long").alias("total_count"))
+    moved = F.lit(False)
+    for c in COUNTS:
+        moved = moved | (F.col(c) != 0)
+    return delta.where(moved)
+
+
+def apply_count_delta(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Upsert count changes into a stored KPI: update, insert, and drop emptied cells.
+
+    Cells match null-safely on the four keys; the percentage is recomputed.
+    """
+    s, d = stored.alias("s"), delta.alias("d")
+    on = [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KPI_KEYS]
+    j = s.join(d, on, "full_outer")
+    in_store = F.col("s.total_count").isNotNull()
+    keys = [F.when(in_store, F.col(f"s.{k}")).otherwise(F.col(f"d.{k}")).alias(k) for k in KPI_KEYS]
+    counts = [(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
+              .cast("long").alias(c) for c in COUNTS]
+    return (j.select(*keys, *counts).where(F.col("total_count") > 0)
+            .withColumn("done_pct", done_pct()).select(*KPI_COLUMNS))

@@ -144,7 +144,9 @@ def _scan_chunks(tr: DataFrame) -> DataFrame:
     """
     frame = (Window.partitionBy("task_id", "chunk").orderBy(*ORDER)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = [F.last(F.when(F.col(f"{f}_ev"), F.struct(F.col(f"{f}_val").alias("v"))),
+    # Each field's last event carries its value and, for the stage, when it was set.
+    at = F.when(F.col("op") != "seed", F.col("changed_at"))
+    running = [F.last(F.when(F.col(f"{f}_ev"), F.struct(F.col(f"{f}_val").alias("v"), at.alias("at"))),
                       ignorenulls=True).over(frame).alias(f"{f}_in") for f in FIELDS]
     out = tr.select("*", *running, F.sum(F.col("done_reset").cast("int")).over(frame).alias("seg"))
     seg_frame = (Window.partitionBy("task_id", "chunk", "seg").orderBy(*ORDER)
@@ -206,21 +208,30 @@ class Replay:
         self._prefixes = _chunk_prefixes(self._scanned)
 
     def history(self, include_seeds: bool = False) -> DataFrame:
-        """One row per change with the task's state after it and just before it."""
+        """One row per change with the task's state after it and just before it.
+
+        Besides the state columns: ``stage_entered_at`` (when the current stage
+        was set), ``prev_stage_id``, ``prev_stage_entered_at`` and
+        ``prev_done_date`` describe the state just before the change.
+        """
         rows = self._scanned if include_seeds else self._scanned.where(F.col("op") != "seed")
         pre = self._prefixes.select("task_id", "chunk", *[f"{f}_pre" for f in FIELDS], "done_pre")
         j = rows.join(pre, ["task_id", "chunk"])
         state = {f: _value(F.coalesce(F.col(f"{f}_in"), F.col(f"{f}_pre")), f) for f in FIELDS}
         done = F.when(F.col("seg") > 0, F.col("done_in")) \
                 .otherwise(F.coalesce(F.col("done_pre"), F.col("done_in")))
-        prev_stage = F.when(F.col("first_in_chunk"), F.col("stage_id_pre")) \
-                      .otherwise(F.coalesce(F.col("prev_stage_in"), F.col("stage_id_pre"))).getField("v")
+        prev_stage_struct = F.when(F.col("first_in_chunk"), F.col("stage_id_pre")) \
+                             .otherwise(F.coalesce(F.col("prev_stage_in"), F.col("stage_id_pre")))
+        stage_struct = F.coalesce(F.col("stage_id_in"), F.col("stage_id_pre"))
         prev_done = (F.when(F.col("first_in_chunk"), F.col("done_pre"))
                      .when(F.col("prev_seg") > 0, F.col("prev_done_in"))
                      .otherwise(F.coalesce(F.col("done_pre"), F.col("prev_done_in"))))
         out = j.select("task_id", "change_id", "changed_at", "op", "sets_stage",
                        *[state[f].alias(f) for f in FIELDS], done.alias("done_date"),
-                       prev_stage.alias("prev_stage_id"), prev_done.alias("prev_done_date"))
+                       stage_struct.getField("at").alias("stage_entered_at"),
+                       prev_stage_struct.getField("v").alias("prev_stage_id"),
+                       prev_stage_struct.getField("at").alias("prev_stage_entered_at"),
+                       prev_done.alias("prev_done_date"))
         return _with_periods(out)
 
     def final_state(self) -> DataFrame:

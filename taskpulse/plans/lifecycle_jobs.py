@@ -12,12 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taskpulse import schemas
-from taskpulse.functions import done_pct
 from taskpulse.operators import changelog, facts as facts_ops, kpi as kpi_ops, lifecycle
 from taskpulse.operators.replay import Replay, dedupe_changes, replay_log, with_closed, with_closed_at
 from taskpulse.plans.kpi_reports import kpi_sql
 from taskpulse.operators.incremental import TaskStateStore
-from taskpulse.schemas import COUNTS, KPI_KEYS
+from taskpulse.schemas import KPI_KEYS
 from taskpulse.sources import load_tables, new_location, read_written, table_location, write_table
 
 # The instant the task snapshot was exported.
@@ -125,20 +124,11 @@ def _cell_delta(t, export_time) -> tuple[DataFrame, DataFrame]:
     """
     changes = _after_export(t, export_time)
     new_state = lifecycle.replay_onto_snapshot(t.tasks, changes)
-    touched = new_state.select("task_id")
-    old_rows = t.tasks.join(touched, "task_id", "left_semi")
+    old_rows = t.tasks.join(new_state.select("task_id"), "task_id", "left_semi")
     new_rows = lifecycle.state_as_tasks(new_state)
-    old_facts = facts_ops.task_facts(old_rows, t.stages, t.task_assignees).withColumn("_sign", F.lit(-1))
-    new_facts = facts_ops.task_facts(new_rows, t.stages, t.task_assignees).withColumn("_sign", F.lit(1))
-    both = old_facts.unionByName(new_facts)
-    status_of = {"backlog_count": "backlog", "todo_count": "todo",
-                 "inprogress_count": "in_progress", "done_count": "done"}
-    sums = [F.sum(F.when(F.col("status") == s, F.col("_sign")).otherwise(0)).alias(c)
-            for c, s in status_of.items()]
-    delta = (both.groupBy(*KPI_KEYS).agg(*sums, F.sum("_sign").alias("total_count"))
-             .where(" OR ".join(f"{c} != 0" for c in COUNTS)))
-    before = _kpi_of_tasks(t.tasks, t)
-    return before, delta
+    delta = kpi_ops.count_delta(facts_ops.task_facts(old_rows, t.stages, t.task_assignees),
+                                facts_ops.task_facts(new_rows, t.stages, t.task_assignees))
+    return _kpi_of_tasks(t.tasks, t), delta
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame):
@@ -174,14 +164,7 @@ def kpi_merge_refresh(spark: SparkSession, location: str, export_time=EXPORT_TIM
     if store is None:
         store = write_table(before, new_location(spark, "kpi_store"))
     stored = read_written(spark, store, schemas.KPI)
-    s, d = stored.alias("s"), delta.alias("d")
-    j = s.join(d, _null_safe_on(s, d), "full_outer")
-    in_store = F.col("s.total_count").isNotNull()
-    keys = [F.when(in_store, F.col(f"s.{k}")).otherwise(F.col(f"d.{k}")).alias(k) for k in KPI_KEYS]
-    counts = [(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-              .cast("long").alias(c) for c in COUNTS]
-    merged = (j.select(*keys, *counts).where(F.col("total_count") > 0)
-              .withColumn("done_pct", done_pct()).select(*schemas.KPI.fieldNames()))
+    merged = kpi_ops.apply_count_delta(stored, delta)
     path = write_table(merged, new_location(spark, "kpi_store"))
     return read_written(spark, path, schemas.KPI)
 
@@ -218,6 +201,13 @@ def stage_transitions(spark: SparkSession, location: str) -> DataFrame:
     return changelog.stage_transitions(Replay(changes).history())
 
 
+def stage_dwell_time(spark: SparkSession, location: str) -> DataFrame:
+    """Hours tasks spend in each stage, from consecutive stage moves in the replayed log."""
+    t = load_tables(spark, location)
+    changes = dedupe_changes(t.task_changes).withColumn("closed", F.lit(False))
+    return changelog.stage_dwell_time(Replay(changes).history())
+
+
 def change_log_validate(spark: SparkSession, location: str) -> DataFrame:
     """Clean, de-duplicated change log; invalid rows go to a quarantine table."""
     t = load_tables(spark, location)
@@ -282,7 +272,10 @@ def _step(prev: str) -> str:
            WHEN c.closed THEN COALESCE(CASE WHEN c.sets_done_date THEN c.done_date
                                             ELSE {prev}.done_date END, c.changed_at)
            END AS done_date,
-      {prev}.done_date AS prev_done_date, {prev}.stage_id AS prev_stage_id"""
+      CASE WHEN c.op = 'create' OR c.sets_stage THEN c.changed_at ELSE {prev}.stage_entered_at END
+        AS stage_entered_at,
+      {prev}.done_date AS prev_done_date, {prev}.stage_id AS prev_stage_id,
+      {prev}.stage_entered_at AS prev_stage_entered_at"""
 
 
 def replay_sql(where: str = "TRUE", closed: str = _CLOSED_BY_STAGES, seeds: str | None = None) -> str:
@@ -306,7 +299,7 @@ s AS ({seed_rel}),
 z AS (
   SELECT c.task_id, COALESCE(s.stage_id, NULL) AS stage_id, s.project_id,
          CASE WHEN s.task_id IS NULL THEN TRUE ELSE s.active END AS active,
-         s.create_time, s.done_date
+         s.create_time, s.done_date, NULL::TIMESTAMP AS stage_entered_at
   FROM (SELECT DISTINCT task_id FROM c) c LEFT JOIN s ON s.task_id = c.task_id
 ),
 r AS (
@@ -444,6 +437,15 @@ SELECT * EXCLUDE (k) FROM (
 WHERE k = 1
 """
 
+STAGE_DWELL_TIME_SQL = f"""
+SELECT prev_stage_id AS stage_id, CAST(count(*) AS BIGINT) AS stays,
+       sum(date_diff('microsecond', prev_stage_entered_at, changed_at) / 3.6e9) AS total_hours,
+       avg(date_diff('microsecond', prev_stage_entered_at, changed_at) / 3.6e9) AS avg_hours
+FROM ({replay_sql(closed='FALSE')})
+WHERE (sets_stage OR op = 'create') AND prev_stage_entered_at IS NOT NULL
+GROUP BY prev_stage_id
+"""
+
 LATE_CHANGE_REPORT_SQL = """
 SELECT CAST(loaded_at AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT change_id) AS BIGINT) AS distinct_changes,

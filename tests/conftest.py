@@ -68,7 +68,7 @@ def duck_small(sf_small):
 
 def _norm_value(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.12g}")
     return v
 
 
@@ -77,7 +77,7 @@ def rows_of(df) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, duck_rows, columns=None):
-    """Multiset equality of a Spark result and oracle rows, floats to 1e-9."""
+    """Multiset equality of a Spark result and oracle rows, floats to 12 significant digits."""
     got = sorted(rows_of(spark_df), key=repr)
     want = sorted([tuple(_norm_value(v) for v in r) for r in duck_rows], key=repr)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
