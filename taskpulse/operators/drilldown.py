@@ -192,7 +192,9 @@ def drill_cells_compat(tasks: DataFrame, stages: DataFrame, assignees: DataFrame
     the compat year test (``x_year`` or an archive stage named after it).  One
     NULL-safe equi-join then pairs requests with their candidate tasks, and
     the metric filter runs on the joined rows.  Only the patterns that occur
-    among the requests are generated.
+    among the requests are generated: assignment rows for the patterns with a
+    user, task rows for the others, each exploded over its patterns in one
+    pass, so the tasks are read twice at most whatever the request mix.
     """
     req = requests.select(
         "request_id", "user_id", "project_id", "quarter",
@@ -210,19 +212,33 @@ def drill_cells_compat(tasks: DataFrame, stages: DataFrame, assignees: DataFrame
         F.array(F.col("x_year")), F.coalesce(F.col("arch_years"), F.array().cast("array<int>")))))
     pairs = assignees.select("task_id", "user_id").distinct()
 
-    candidates = None
-    for pattern in patterns:
-        by_user, by_project, by_year, by_quarter = (bool(pattern & bit) for bit in (8, 4, 2, 1))
-        c = st.join(pairs, "task_id") if by_user else st.withColumn("user_id", F.lit(None).cast("long"))
-        c = c.select(
-            "task_id", "norm", "closed", "has_stage", F.lit(pattern).alias("pattern"),
-            F.col("user_id").alias("k_user"),
-            (F.col("project_id") if by_project else F.lit(None).cast("long")).alias("k_project"),
-            (F.explode(yearset) if by_year else F.lit(None).cast("int")).alias("k_year"),
-            (F.col("x_quarter") if by_quarter else F.lit(None).cast("string")).alias("k_quarter"))
-        candidates = c if candidates is None else candidates.unionByName(c)
-    if candidates is None:
-        return req.select("request_id", F.lit(None).cast("long").alias("task_id")).limit(0)
+    none_long, none_int = F.lit(None).cast("long"), F.lit(None).cast("int")
+
+    def expand(base: DataFrame, chosen: list[int]) -> DataFrame:
+        """Key each base row once per pattern, and once per qualifying year if the pattern has one."""
+        rows = base.withColumn("pattern", F.explode(F.array(*[F.lit(p) for p in chosen])))
+
+        def has(bit: int) -> Column:
+            return F.col("pattern").bitwiseAND(F.lit(bit)) != 0
+
+        rows = rows.withColumn("k_year", F.explode(F.when(has(2), yearset).otherwise(F.array(none_int))))
+        return rows.select(
+            "task_id", "norm", "closed", "has_stage", "pattern",
+            F.when(has(8), F.col("user_id")).alias("k_user"),
+            F.when(has(4), F.col("project_id")).alias("k_project"),
+            "k_year",
+            F.when(has(1), F.col("x_quarter")).alias("k_quarter"))
+
+    by_user = [p for p in patterns if p & 8]
+    without_user = [p for p in patterns if not p & 8]
+    parts = []
+    if by_user:
+        parts.append(expand(st.join(pairs, "task_id"), by_user))
+    if without_user:
+        parts.append(expand(st.withColumn("user_id", none_long), without_user))
+    if not parts:
+        return req.select("request_id", none_long.alias("task_id")).limit(0)
+    candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     joined = req.join(candidates, [
         req["pattern"] == candidates["pattern"],
