@@ -3,7 +3,7 @@
 import pytest
 
 from taskpulse.plans import drilldowns as plans
-from tests.conftest import assert_same_rows, oracle
+from tests.conftest import assert_same_rows, duck_for, oracle
 
 CASES = [
     ("drill_total", plans.DRILL_TOTAL_SQL),
@@ -24,12 +24,23 @@ CASES = [
 ]
 
 
+_ODD = {}
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf_small, duck_small, name, sql):
     df = getattr(plans, name)(spark, sf_small)
     assert_same_rows(df, oracle(duck_small, sql, df.columns))
 
 
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name, sql):
+    if "con" not in _ODD:
+        _ODD["con"] = duck_for(odd_dir)
+    df = getattr(plans, name)(spark, odd_dir)
+    assert_same_rows(df, oracle(_ODD["con"], sql, df.columns))
+
+
 def test_exact_sizes_equal_cell_counts(spark, sf_small):
     from taskpulse.plans.kpi_reports import build_kpi
     from taskpulse.operators.drilldown import cell_condition
