@@ -1,7 +1,5 @@
 """The chunked replay equals a one-change-at-a-time fold, whatever the chunk size."""
 
-import os
-
 import pandas as pd
 import pytest
 
