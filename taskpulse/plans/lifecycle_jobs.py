@@ -208,6 +208,13 @@ def stage_dwell_time(spark: SparkSession, location: str) -> DataFrame:
     return changelog.stage_dwell_time(Replay(changes).history())
 
 
+def stage_dwell_time_by_period(spark: SparkSession, location: str) -> DataFrame:
+    """Hours spent per stage, by calendar quarter in which tasks left the stage."""
+    t = load_tables(spark, location)
+    changes = dedupe_changes(t.task_changes).withColumn("closed", F.lit(False))
+    return changelog.stage_dwell_time_by_period(Replay(changes).history())
+
+
 def change_log_validate(spark: SparkSession, location: str) -> DataFrame:
     """Clean, de-duplicated change log; invalid rows go to a quarantine table."""
     t = load_tables(spark, location)
@@ -446,6 +453,16 @@ WHERE (sets_stage OR op = 'create') AND prev_stage_entered_at IS NOT NULL
 GROUP BY prev_stage_id
 """
 
+STAGE_DWELL_TIME_BY_PERIOD_SQL = f"""
+SELECT prev_stage_id AS stage_id, CAST(year(changed_at) AS INTEGER) AS year,
+       CAST(quarter(changed_at) AS VARCHAR) AS quarter, CAST(count(*) AS BIGINT) AS stays,
+       sum(date_diff('microsecond', prev_stage_entered_at, changed_at) / 3.6e9) AS total_hours,
+       avg(date_diff('microsecond', prev_stage_entered_at, changed_at) / 3.6e9) AS avg_hours
+FROM ({replay_sql(closed='FALSE')})
+WHERE (sets_stage OR op = 'create') AND prev_stage_entered_at IS NOT NULL
+GROUP BY ALL
+"""
+
 LATE_CHANGE_REPORT_SQL = """
 SELECT CAST(loaded_at AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT change_id) AS BIGINT) AS distinct_changes,

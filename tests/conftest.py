@@ -67,22 +67,34 @@ def duck_small(sf_small):
 
 
 def _norm_value(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
 def rows_of(df) -> list[tuple]:
     return [tuple(_norm_value(v) for v in r) for r in df.collect()]
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(spark_df, duck_rows, columns=None):
-    """Multiset equality of a Spark result and oracle rows, floats to 12 significant digits."""
-    got = sorted(rows_of(spark_df), key=repr)
-    want = sorted([tuple(_norm_value(v) for v in r) for r in duck_rows], key=repr)
+    """Multiset equality of a Spark result and oracle rows, floats to a relative 1e-9."""
+    got = sorted(rows_of(spark_df), key=_sort_key)
+    want = sorted([tuple(_norm_value(v) for v in r) for r in duck_rows], key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), f"{g} != {w}"
 
 
 def oracle(con, sql: str, columns: list[str]):

@@ -26,6 +26,7 @@ CASES = [
     (L, "completion_throughput", L.COMPLETION_THROUGHPUT_SQL),
     (L, "stage_transitions", L.STAGE_TRANSITIONS_SQL),
     (L, "stage_dwell_time", L.STAGE_DWELL_TIME_SQL),
+    (L, "stage_dwell_time_by_period", L.STAGE_DWELL_TIME_BY_PERIOD_SQL),
     (L, "change_log_validate", L.CHANGE_LOG_VALIDATE_SQL),
     (L, "late_change_report", L.LATE_CHANGE_REPORT_SQL),
     (audit_jobs, "period_override_audit", audit_jobs.PERIOD_OVERRIDE_AUDIT_SQL),
