@@ -5,9 +5,10 @@ least ``percent``; a group is a connected component of links.  The result is
 exact but for hash collisions of 64-bit shingle hashes.
 
 1. Documents with equal sets are put together first; one of each goes on.
-2. Sets that similar share one of their first few shingles, in any order that
-   all documents use.  Shingles that occur in many texts come last in it, so
-   that a common passage doesn't bring its documents together.
+2. Sets that similar share some of their first shingles, in any order that all
+   documents use.  Shingles that occur in many texts come last in it, so that a
+   common passage doesn't bring its documents together.  A document that shares
+   too few of them has no partner and drops out.
 3. Documents that share such a shingle meet in the group of the smallest id
    among them.  There a signature tree finds the links (``signature_tree``).
    A large group is dealt out in parts: each part meets the group's first
@@ -19,6 +20,8 @@ count as one document; rows without an id keep a NULL component.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -36,6 +39,9 @@ BATCH_SHINGLES = 1 << 21
 PART_SHINGLES = 1 << 20
 PART_DOCS = 1 << 10
 
+#: One further shingle for so many of a set is looked at, and has to be shared.
+SPARE = 20
+
 KEY = ["n", "h1", "h2"]
 
 
@@ -81,15 +87,16 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def shingle_sketches(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per row of (id, text): the size ``n`` and a 128-bit key of its set, and its first shingles.
 
-    ``rare`` and ``common`` hold the ``n - ceil(n * percent / 100) + 1`` first
-    shingles, those of ``frequent`` last.
+    ``rare`` and ``common`` hold the first ``n - ceil(n * percent / 100) + 1 +
+    n // SPARE`` shingles, those of ``frequent`` last.  Two sets that link share
+    at least ``1 + n // SPARE`` of these, with the smaller one's ``n``.
     """
     def run(batches):
         for batch in batches:
             sizes, first, second, rare, common = [], [], [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
             for text in texts_of(batch.column("text")):
                 tokens = shingle_set(text, size)
-                count = tokens.size + -percent * tokens.size // 100 + 1 if tokens.size else 0
+                count = tokens.size + -percent * tokens.size // 100 + 1 + tokens.size // SPARE if tokens.size else 0
                 known = _contains(frequent, tokens)
                 rare.append(tokens[~known][:count])
                 common.append(tokens[known][:count - rare[-1].size])
@@ -103,17 +110,37 @@ def shingle_sketches(texts: DataFrame, frequent: np.ndarray, size: int, percent:
     return texts.mapInArrow(run, "id long, n long, h1 long, h2 long, rare array<long>, common array<long>")
 
 
-def meeting_groups(distinct: DataFrame) -> DataFrame:
-    """(leader, id, n): documents that share a first shingle, named after the smallest id among them."""
+def meeting_groups(sketches: DataFrame, first_of_set: DataFrame, percent: int) -> DataFrame:
+    """(leader, id, n): documents that share a first shingle, named after the smallest id among them.
+
+    Of equal sets only the document in ``first_of_set`` is returned.
+
+    Sets can only link if the smaller one has at least ``percent`` of the
+    larger one's size, so a block of documents with a common shingle falls
+    apart wherever sizes leave a wider gap.
+    """
+    def exploded(column: str) -> DataFrame:
+        return sketches.select("id", "n", F.explode(column).alias("shingle"))
+
     block = Window.partitionBy("shingle")
-    rare = (distinct.select("id", "n", F.explode("rare").alias("shingle"))
-            .withColumns({"leader": F.min("id").over(block), "docs": F.count("*").over(block)}).filter("docs > 1"))
-    common = distinct.select("id", "n", F.explode("common").alias("shingle"))
-    leaders = common.groupBy("shingle").agg(F.min("id").alias("leader"))  # at most MAX_FREQUENT rows
-    common = common.join(F.broadcast(leaders), "shingle")
-    met = rare.select("leader", "id", "n").union(common.select("leader", "id", "n")).distinct()
-    followed = met.filter("id != leader").select("leader").distinct()
-    return met.join(followed, "leader", "left_semi")
+    by_size = block.orderBy("n")
+    gap = F.coalesce(100 * F.lag("n").over(by_size) < percent * F.col("n"), F.lit(False))
+    run = Window.partitionBy("shingle", "run")
+    rare = (exploded("rare").withColumn("docs", F.count("*").over(block)).filter("docs > 1")
+            .withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(by_size))
+            .withColumn("leader", F.min("id").over(run)))
+    # Frequent shingles are aggregated before the shuffle, by overlapping classes of size.
+    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9)
+    common = exploded("common").withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    leaders = common.groupBy("shingle", "class").agg(F.min("id").alias("leader"), F.count("*").alias("docs"))
+    common = common.join(leaders.filter("docs > 1"), ["shingle", "class"])
+    shared = rare.select("leader", "id", "n").union(common.select("leader", "id", "n"))
+    met = shared.groupBy("leader", "id", "n").agg(F.count("*").alias("shared")).checkpoint()
+    met = met.join(first_of_set.select("id"), "id", "left_semi")
+    enough = 1 + F.floor(F.floor(F.col("n") * percent / 100) / SPARE)
+    matched = met.groupBy("id", "n").agg(F.sum("shared").alias("shared")).filter(F.col("shared") >= enough)
+    met = met.join(matched.select("id"), "id", "left_semi").select("leader", "id", "n").checkpoint()
+    return met.join(met.groupBy("leader").count().filter("count > 1").select("leader"), "leader", "left_semi")
 
 
 def _links(texts: DataFrame, members: DataFrame, keys: list[str], size: int, percent: int) -> DataFrame:
@@ -142,17 +169,17 @@ def _links(texts: DataFrame, members: DataFrame, keys: list[str], size: int, per
 def similar_links(texts: DataFrame, met: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (id, root) whose components are those of all links within the groups."""
     parts = F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count("*") / PART_DOCS)).cast("int")
-    sized = met.join(met.groupBy("leader").agg(parts.alias("parts")), "leader")
+    sized = met.join(met.groupBy("leader").agg(parts.alias("parts"), F.min("id").alias("first")), "leader")
     own = F.pmod(F.xxhash64("id"), F.col("parts"))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - F.lit(1).cast("long"))
     dealt = sized.select("leader", "id", "parts", F.col("id").alias("known"),
-                         F.explode(F.when(F.col("id") == F.col("leader"), everywhere).otherwise(F.array(own))).alias("part"))
+                         F.explode(F.when(F.col("id") == F.col("first"), everywhere).otherwise(F.array(own))).alias("part"))
     found = _links(texts, dealt, ["leader", "part"], size, percent).checkpoint()
 
     split = sized.filter("parts > 1")
     roots = found.groupBy("leader", "id").agg(F.min("root").alias("known"))
     split = split.join(roots, ["leader", "id"], "left").withColumn("known", F.coalesce("known", "id")).checkpoint()
-    apart = split.filter("known != leader")
+    apart = split.filter("known != first")
     if apart.isEmpty():
         return found.select("id", "root")
     rest = apart.groupBy("leader").agg(parts.alias("rest_parts"))
@@ -173,9 +200,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     path = new_location(spark, "shingle-sketches")
     shingle_sketches(texts, frequent_shingles(texts, size), size, percent).write.parquet(path)
     sketches = spark.read.parquet(path)
-    classes = sketches.filter("n > 0").groupBy(*KEY).agg(F.min("id").alias("id"))
-    distinct = sketches.join(classes, [*KEY, "id"]).dropDuplicates(["id", *KEY])
-    met = meeting_groups(distinct).checkpoint()
+    classes = sketches.filter("n > 0").groupBy(*KEY).agg(F.min("id").alias("id")).checkpoint()
+    met = meeting_groups(sketches, classes, percent).checkpoint()
     components = connected_components(similar_links(texts, met, size, percent), "id", "root")
     classes = classes.join(components, "id", "left").select(*KEY, F.coalesce("component", "id").alias("component"))
     return sketches.join(classes, KEY, "left").select(
