@@ -157,6 +157,10 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs.withColumn(text_column, masked(F.col(text_column)))
 
 
+def _of_kinds(kinds) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -165,7 +169,6 @@ def document_personal_data(spark: SparkSession, location: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the spans of fixed patterns."""
     docs = spark.read.parquet(table_path(location, "documents")).select("doc_id", "text")
     found = find_personal_data(docs).drop("text")
-    fixed = F.filter("spans", lambda s: s["kind"].isin(*PATTERN_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in PATTERN_KINDS]
+    fixed = _of_kinds(PATTERN_KINDS)
+    counts = [F.size(_of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
