@@ -193,8 +193,10 @@ def decode_texts(encoded: DataFrame, pieces_column: str = "pieces", text_column:
 
     def run(batches):
         for batch in batches:
-            pieces = batch.column(batch.schema.get_field_index(pieces_column)).to_pylist()
-            texts = pa.array([None if p is None else vocabulary(path).decode(p) for p in pieces], pa.string())
+            pieces = batch.column(batch.schema.get_field_index(pieces_column))
+            # One document at a time becomes Python numbers; a whole batch of them would fill the memory.
+            texts = pa.array([vocabulary(path).decode(p.values.to_numpy().tolist()) if p.is_valid else None for p in pieces],
+                             pa.string())
             yield pa.record_batch([*batch.columns[:-1], texts], schema=batch.schema)
 
     rows = encoded.withColumn(text_column, F.lit(None).cast("string"))
