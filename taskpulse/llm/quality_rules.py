@@ -133,8 +133,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
-    """The input rows, all columns unchanged, of documents that break no rule."""
-    return judge(docs, rules, text_column).filter(F.size("failed") == 0).select("row.*")
+    """The input rows, all columns unchanged, of documents that break no rule.
+
+    The row number in the condition keeps the filter above the projection.  Pushed below it, the
+    condition would repeat every measure wherever it is used.
+    """
+    judged = judge(docs, rules, text_column).withColumn("line", F.monotonically_increasing_id())
+    return judged.filter((F.size("failed") == 0) & (F.col("line") >= 0)).select("row.*")
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
