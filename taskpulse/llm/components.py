@@ -10,7 +10,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """For each node ``id`` with a neighbour, ``component``: the smallest id it can reach.
+    """For each node ``id`` that can reach a smaller one, ``component``: the smallest it can reach.
 
     Alternates two steps until nothing changes: every node hands the smallest
     id it sees to its larger neighbours, then to its smaller ones.  Both only
