@@ -29,3 +29,12 @@ def period_label(year="year", quarter="quarter") -> Column:
     """
     year_text = F.coalesce(_col(year).cast("string"), F.lit("Undefined"))
     return F.concat(year_text, F.lit("_"), quarter_label(quarter))
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one zoneless time to another, the same in every session time zone."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(20,6)")
+
+
+def hours_between(start: str, end: str) -> Column:
+    return seconds_between(start, end).cast("double") / 3600

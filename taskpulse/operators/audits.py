@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from taskpulse.functions import period_year, stage_year
+from taskpulse.functions import hours_between, period_year, stage_year
 from taskpulse.sources.storage import broadcast_bounded
 
 
@@ -71,7 +71,7 @@ def cycle_time_quantiles(tasks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     done = tasks.where(F.col("create_date").isNotNull() & F.col("done_date").isNotNull()
                        & (F.col("done_date") >= F.col("create_date")))
-    hours = F.timestamp_diff("MICROSECOND", F.col("create_date"), F.col("done_date")) / F.lit(3.6e9)
+    hours = hours_between("create_date", "done_date")
     return (done.select("project_id", period_year("done_date").alias("done_year"),
                         hours.alias("cycle_hours"))
             .groupBy("project_id", "done_year")

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from taskpulse.functions import ARCHIVE_WORDS, name_contains, norm
+from taskpulse.operators.stages import STATUSES
 from taskpulse.schemas import KPI_KEYS
 from taskpulse.sources.storage import broadcast_bounded
 
@@ -260,3 +261,14 @@ def _bit(c: Column, value: int) -> Column:
 def _pattern(user, project, year, quarter) -> Column:
     """Which keys a request gives: 8 user, 4 project, 2 year, 1 quarter."""
     return _bit(user, 8) + _bit(project, 4) + _bit(year, 2) + _bit(quarter, 1)
+
+
+def tasks_of_rows(facts: DataFrame, rows: DataFrame, metric: str | None = "total") -> DataFrame:
+    """(row_id, task_id, status) of the tasks that the numbered KPI ``rows`` counted.
+
+    A metric other than a status keeps every task.
+    """
+    if metric in STATUSES:
+        facts = facts.where(F.col("status") == metric)
+    keys = [facts[k].eqNullSafe(rows[k]) for k in KPI_KEYS]
+    return facts.join(rows, keys).select("row_id", "task_id", "status").distinct()

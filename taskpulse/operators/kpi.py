@@ -50,23 +50,19 @@ def regroup(kpi: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
 def with_row_id(kpi: DataFrame) -> DataFrame:
     """Number KPI rows 1..n by user, project, year and quarter, NULLs first.
 
-    Rows are numbered within each user, and each user's offset comes from a
-    running sum over per-user row counts, so only that small table of counts
-    is ever ordered as a whole; the KPI itself never moves to one partition.
+    The rows are sorted into ranges of all four keys, so no single user fills
+    one.  Each range numbers its own rows, and the ranges' row counts give the
+    offsets.
     """
-    order = [F.col(k).asc_nulls_first() for k in KPI_KEYS[1:]]
-    local = kpi.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
-    per_user = kpi.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_user.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.orderBy(F.col("user_id").asc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = local.join(offsets.select("user_id", "_offset"),
-                        local["user_id"].eqNullSafe(offsets["user_id"]))
-    return joined.select(*[local[c] for c in kpi.columns],
-                         (F.col("_offset") + F.col("_local")).cast("long").alias("row_id"))
+    ranges = kpi.orderBy(*[F.col(k).asc_nulls_first() for k in KPI_KEYS]).withColumn(
+        "_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    counts = ranges.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))  # one row per range
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_at") - F.shiftleft(part, 33) + 1
+    return ranges.withColumn("_part", part).join(offsets, "_part").select(
+        *kpi.columns, (F.col("_offset") + place).cast("long").alias("row_id"))
 
 
 def kpi_list(kpi: DataFrame, users: DataFrame, projects: DataFrame,

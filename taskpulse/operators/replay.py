@@ -30,6 +30,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from taskpulse.functions import period_quarter, period_year
+from taskpulse.operators.stages import closed_stages
 from taskpulse.sources.storage import broadcast_bounded
 
 ORDER = ("changed_at", "change_id")
@@ -47,8 +48,8 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
 
 
 def closed_stage_ids(stages: DataFrame) -> DataFrame:
-    """Ids of stages with ``is_closed`` true, checked small enough to broadcast."""
-    return broadcast_bounded(stages.where(F.col("is_closed")).select("stage_id").distinct()
+    """Ids of stages that close a task, checked small enough to broadcast."""
+    return broadcast_bounded(closed_stages(stages)
                              .withColumn("_closed", F.lit(True)))
 
 

@@ -65,5 +65,5 @@ def reporting_stages(stages: DataFrame) -> DataFrame:
 
 
 def closed_stages(stages: DataFrame) -> DataFrame:
-    """Ids of stages that count as closed when a task enters them (is_closed true)."""
-    return stages.where(F.col("is_closed")).select("stage_id").distinct()
+    """Ids of stages that count as closed when a task enters them."""
+    return stages.where(closed_flag(stages)).select("stage_id").distinct()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from taskpulse.operators import drilldown as drill, facts as facts_ops, tasklists
+from taskpulse.operators import drilldown as drill, facts as facts_ops, kpi as kpi_ops, tasklists
 from taskpulse.operators.drilldown import Cell
-from taskpulse.plans.kpi_reports import TASK_FACTS_SQL, build_facts
-from taskpulse.sources import load_tables, table_location, write_table
+from taskpulse.plans.kpi_reports import KPI_ROW_ID_SQL, TASK_FACTS_SQL, build_facts
+from taskpulse.sources import load_tables, new_location, write_table
 
 # The KPI cell the single-cell drill-down jobs open: assignee 2, project 1, 2024 Q2.
 DEFAULT_CELL = Cell(user_id=2, project_id=1, year=2024, quarter="2")
@@ -55,7 +57,7 @@ def drill_cells(spark: SparkSession, location: str) -> DataFrame:
     """Answer every drill-down request in exact mode and write the request-to-task table."""
     t = load_tables(spark, location)
     answers = drill.drill_cells(build_facts(spark, location), t.kpi_requests)
-    path = write_table(answers, table_location(spark, "drill_cells"))
+    path = write_table(answers, new_location(spark, "drill_cells"))
     return spark.read.schema("request_id BIGINT, task_id BIGINT").parquet(path)
 
 
@@ -64,6 +66,24 @@ def drill_cells_compat(spark: SparkSession, location: str) -> DataFrame:
     return drill.drill_cells_compat(t.tasks, t.stages, t.task_assignees, t.kpi_requests)
 
 
+def kpi_row_tasks(spark: SparkSession, location: str, row_ids: Sequence[int] | None = None,
+                  metric: str | None = "total") -> DataFrame:
+    """The tasks that numbered KPI rows counted, for all rows or the given numbers and one metric."""
+    facts = build_facts(spark, location)
+    rows = kpi_ops.with_row_id(kpi_ops.task_kpi(facts))
+    if row_ids is not None:
+        rows = rows.where(F.col("row_id").isin(list(row_ids)))
+    return drill.tasks_of_rows(facts, rows, metric)
+
+
+KPI_ROW_TASKS_SQL = f"""
+SELECT DISTINCT k.row_id, f.task_id, f.status
+FROM ({KPI_ROW_ID_SQL}) k JOIN ({TASK_FACTS_SQL}) f
+  ON k.user_id IS NOT DISTINCT FROM f.user_id AND k.project_id IS NOT DISTINCT FROM f.project_id
+ AND k.year IS NOT DISTINCT FROM f.year AND k.quarter IS NOT DISTINCT FROM f.quarter
+"""
+
+
 def drill_mode_diff(spark: SparkSession, location: str, cell: Cell = DEFAULT_CELL) -> DataFrame:
     """Per metric, the tasks only one of the two drill-down modes lists for the cell."""
     t = load_tables(spark, location)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse import schemas
 from taskpulse.operators import facts as facts_ops, kpi as kpi_ops, stages as stage_ops
-from taskpulse.sources import load_tables, read_written, table_location, write_table
+from taskpulse.sources import load_tables, read_written, new_location, write_table
 
 # Years shown across the default assignee pivot, and the single year of the
 # assignee-and-project pivot.
@@ -37,7 +37,7 @@ def task_facts(spark: SparkSession, location: str) -> DataFrame:
 
 def task_kpi(spark: SparkSession, location: str, view_name: str = "task_kpi") -> DataFrame:
     """Publish the KPI: write it as a table, replacing the last one, and register it as a view."""
-    path = write_table(build_kpi(spark, location), table_location(spark, "task_kpi"))
+    path = write_table(build_kpi(spark, location), new_location(spark, "task_kpi"))
     kpi = read_written(spark, path, schemas.KPI)
     kpi.createOrReplaceTempView(view_name)
     return kpi
@@ -62,6 +62,16 @@ def kpi_by_period(spark: SparkSession, location: str) -> DataFrame:
     return kpi_ops.regroup(build_kpi(spark, location), ["year", "quarter"])
 
 
+def kpi_by_year(spark: SparkSession, location: str) -> DataFrame:
+    """Whole reporting years compared."""
+    return kpi_ops.regroup(build_kpi(spark, location), ["year"])
+
+
+def kpi_by_quarter(spark: SparkSession, location: str) -> DataFrame:
+    """The seasons of the work: each quarter over all years."""
+    return kpi_ops.regroup(build_kpi(spark, location), ["quarter"])
+
+
 def kpi_by_user_year(spark: SparkSession, location: str) -> DataFrame:
     return kpi_ops.regroup(build_kpi(spark, location), ["user_id", "year"])
 
@@ -75,7 +85,7 @@ def kpi_list(spark: SparkSession, location: str) -> DataFrame:
     """The labelled KPI list, written as a report table."""
     t = load_tables(spark, location)
     report = kpi_ops.kpi_list(build_kpi(spark, location), t.users, t.projects)
-    path = write_table(report, table_location(spark, "kpi_list"))
+    path = write_table(report, new_location(spark, "kpi_list"))
     return spark.read.parquet(path).select(*report.columns)
 
 
@@ -83,7 +93,7 @@ def kpi_pivot(spark: SparkSession, location: str, years=PIVOT_YEARS) -> DataFram
     """Assignees down, the periods of the given years across, total and done counts."""
     periods = kpi_ops.periods_of_years(years)
     table = kpi_ops.pivot(build_kpi(spark, location), ["user_id"], periods=periods)
-    path = write_table(table, table_location(spark, "kpi_pivot"))
+    path = write_table(table, new_location(spark, "kpi_pivot"))
     return spark.read.parquet(path).select(*table.columns)
 
 
@@ -208,6 +218,8 @@ SELECT *, CAST(done_count AS DOUBLE) / CAST(total_count AS DOUBLE) * 100 AS done
 KPI_GROUP_BY_SQL = _regroup_sql("user_id")
 KPI_BY_PROJECT_SQL = _regroup_sql("project_id")
 KPI_BY_PERIOD_SQL = _regroup_sql("year, quarter")
+KPI_BY_YEAR_SQL = _regroup_sql("year")
+KPI_BY_QUARTER_SQL = _regroup_sql("quarter")
 KPI_BY_USER_YEAR_SQL = _regroup_sql("user_id, year")
 
 KPI_ROW_ID_SQL = f"""

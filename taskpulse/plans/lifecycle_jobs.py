@@ -12,12 +12,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taskpulse import schemas
-from taskpulse.operators import changelog, facts as facts_ops, kpi as kpi_ops, lifecycle
+from taskpulse.operators import assignments, changelog, facts as facts_ops, kpi as kpi_ops, lifecycle
 from taskpulse.operators.replay import Replay, dedupe_changes, replay_log, with_closed, with_closed_at
 from taskpulse.plans.kpi_reports import kpi_sql
 from taskpulse.operators.incremental import TaskStateStore
 from taskpulse.schemas import KPI_KEYS
-from taskpulse.sources import load_tables, new_location, read_written, table_location, write_table
+from taskpulse.sources import load_tables, new_location, read_written, write_table
 
 # The instant the task snapshot was exported.
 EXPORT_TIME = dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -34,7 +34,7 @@ def task_replay(spark: SparkSession, location: str) -> DataFrame:
     """Each change with its task's state after it, written as the per-change history table."""
     t = load_tables(spark, location)
     history = replay_log(t.task_changes, t.stages).history().select(*HISTORY_COLUMNS)
-    path = write_table(history, table_location(spark, "task_history"))
+    path = write_table(history, new_location(spark, "task_history"))
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -43,7 +43,7 @@ def task_replay_stage_versions(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     changes = with_closed_at(dedupe_changes(t.task_changes), t.stage_versions, F.col("changed_at"))
     history = Replay(changes).history().select(*HISTORY_COLUMNS)
-    path = write_table(history, table_location(spark, "task_history_stage_versions"))
+    path = write_table(history, new_location(spark, "task_history_stage_versions"))
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -53,31 +53,41 @@ def task_current_state(spark: SparkSession, location: str) -> DataFrame:
     return replay_log(t.task_changes, t.stages).final_state().select(*STATE_COLUMNS)
 
 
-def task_create(spark: SparkSession, location: str, batch_id: str = "creates") -> DataFrame:
-    """New task rows from the create calls, appended to the created-task table.
+def _append_tasks(rows: DataFrame, table: str, batch_id: str) -> DataFrame:
+    """Append new tasks to a task table as its ``batch=<batch_id>`` partition; return that batch.
 
-    The rows land in the table's ``batch=<batch_id>`` partition, so rerunning
-    a batch replaces its own rows instead of appending them twice.
+    A batch that the table already has is left as it is, so running it again
+    adds nothing.
+    """
+    path = f"{table.rstrip('/')}/batch={batch_id}"
+    complete = {f.name: F.lit(None).cast(f.dataType) for f in schemas.TASKS if f.name not in rows.columns}
+    rows = rows.withColumns(complete) if complete else rows
+    extra = [c for c in rows.columns if c not in schemas.TASKS.fieldNames()]
+    rows.select(*schemas.TASKS.fieldNames(), *extra).write.mode("ignore").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def task_create(spark: SparkSession, location: str, table: str | None = None, batch_id: str = "creates") -> DataFrame:
+    """New task rows from the create calls, appended to ``table`` (a new one if not given).
+
+    Inputs that go to the same table need distinct batch ids.
     """
     t = load_tables(spark, location)
     rows = lifecycle.create_tasks(t.task_changes, t.stages)
     cols = ["task_id", "project_id", "stage_id", "active", "create_date", "done_date", "x_year", "x_quarter"]
-    path = f"{table_location(spark, 'created_tasks')}/batch={batch_id}"
-    write_table(rows.select(*cols), path)
-    return spark.read.parquet(path).select(*cols)
+    return _append_tasks(rows.select(*cols), table or new_location(spark, "created_tasks"), batch_id).select(*cols)
 
 
-def task_copy(spark: SparkSession, location: str, batch_id: str = "copies") -> DataFrame:
-    """Copies of existing tasks appended to the copied-task table; orphans are reported."""
+def task_copy(spark: SparkSession, location: str, table: str | None = None, batch_id: str = "copies") -> DataFrame:
+    """Copies of existing tasks appended to ``table`` (a new one if not given); orphans are written beside it."""
     t = load_tables(spark, location)
     rows = lifecycle.copy_tasks(t.task_copies, t.tasks, t.stages)
     cols = ["task_id", "source_task_id", "project_id", "stage_id", "task_name", "active",
             "create_date", "done_date", "x_year", "x_quarter"]
-    path = f"{table_location(spark, 'copied_tasks')}/batch={batch_id}"
-    write_table(rows.select(*cols), path)
-    orphans = f"{table_location(spark, 'orphan_copies')}/batch={batch_id}"
-    write_table(lifecycle.orphan_copies(t.task_copies, t.tasks), orphans)
-    return spark.read.schema(rows.select(*cols).schema).parquet(path).select(*cols)
+    table = table or new_location(spark, "copied_tasks")
+    orphans = lifecycle.orphan_copies(t.task_copies, t.tasks)
+    orphans.write.mode("ignore").parquet(f"{table.rstrip('/')}-orphans/batch={batch_id}")
+    return _append_tasks(rows.select(*cols), table, batch_id).select(*cols)
 
 
 def _after_export(t, export_time) -> DataFrame:
@@ -219,11 +229,49 @@ def change_log_validate(spark: SparkSession, location: str) -> DataFrame:
     """Clean, de-duplicated change log; invalid rows go to a quarantine table."""
     t = load_tables(spark, location)
     clean, quarantine = changelog.validate_changes(t.task_changes)
-    write_table(quarantine, table_location(spark, "change_quarantine"))
-    path = write_table(clean, table_location(spark, "changes_clean"))
+    write_table(quarantine, new_location(spark, "change_quarantine"))
+    path = write_table(clean, new_location(spark, "changes_clean"))
     return read_written(spark, path, schemas.TASK_CHANGES)
 
 
+def assignee_history(spark: SparkSession, location: str) -> DataFrame:
+    """Periods of people on tasks, written as a table for other reports."""
+    history = assignments.assignee_history(load_tables(spark, location).assignee_changes)
+    path = write_table(history, new_location(spark, "assignee_history"))
+    return spark.read.parquet(path).select(*history.columns)
+
+
+ASSIGNEE_HISTORY_SQL = """
+WITH once AS (SELECT DISTINCT ON (assign_id) * FROM assignee_changes ORDER BY assign_id, loaded_at),
+instants AS (SELECT task_id, user_id, changed_at, last(assigned ORDER BY assign_id) AS assigned FROM once GROUP BY ALL),
+spans AS (SELECT *, lead(changed_at) OVER w AS until,
+                 assigned AND NOT COALESCE(lag(assigned) OVER w, FALSE) AS starts
+          FROM instants WINDOW w AS (PARTITION BY task_id, user_id ORDER BY changed_at)),
+runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY task_id, user_id ORDER BY changed_at) AS run
+         FROM spans WHERE assigned)
+SELECT task_id, user_id, min(changed_at) AS valid_from,
+       CASE WHEN count(*) = count(until) THEN max(until) END AS valid_to
+FROM runs GROUP BY task_id, user_id, run
+"""
+
+
+def stage_month_end(spark: SparkSession, location: str) -> DataFrame:
+    """Cumulative flow: the tasks in each stage at every month end."""
+    return changelog.stage_month_end(dedupe_changes(load_tables(spark, location).task_changes))
+
+
+STAGE_MONTH_END_SQL = """
+WITH once AS (SELECT DISTINCT ON (change_id) * FROM task_changes ORDER BY change_id, loaded_at),
+months AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(changed_at)) FROM once),
+                                         (SELECT max(changed_at) FROM once), INTERVAL 1 MONTH)) AS month),
+stood AS (SELECT month, task_id,
+                 last(CASE WHEN sets_stage THEN stage_id END ORDER BY changed_at, change_id)
+                   FILTER (op = 'create' OR sets_stage) AS stage_id
+          FROM months JOIN once ON changed_at < month + INTERVAL 1 MONTH GROUP BY month, task_id)
+SELECT CAST(last_day(month) AS DATE) AS month_end, stage_id, CAST(count(*) AS BIGINT) AS tasks FROM stood GROUP BY ALL
+"""
+
+
 def late_change_report(spark: SparkSession, location: str) -> DataFrame:
     return changelog.late_change_report(load_tables(spark, location).task_changes)
 

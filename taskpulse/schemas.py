@@ -40,6 +40,11 @@ TASKS = _schema(
 
 TASK_ASSIGNEES = _schema(("task_id", _L), ("user_id", _L))
 
+ASSIGNEE_CHANGES = _schema(
+    ("assign_id", _L), ("task_id", _L), ("user_id", _L), ("assigned", _B),
+    ("changed_at", _TS), ("loaded_at", _TS), ("changed_by", _L),
+)
+
 TASK_CHANGES = _schema(
     ("change_id", _L), ("task_id", _L), ("changed_at", _TS), ("loaded_at", _TS),
     ("op", _S), ("changed_by", _L),
@@ -65,6 +70,7 @@ TABLES = {
     "projects": PROJECTS,
     "tasks": TASKS,
     "task_assignees": TASK_ASSIGNEES,
+    "assignee_changes": ASSIGNEE_CHANGES,
     "task_changes": TASK_CHANGES,
     "task_copies": TASK_COPIES,
     "kpi_requests": KPI_REQUESTS,

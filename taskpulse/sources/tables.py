@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from taskpulse import schemas
 
@@ -19,8 +19,16 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table of a location with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
+    """Read one table of a location with its declared schema.
+
+    Of ``stages``, only the columns that the file has are read: what closes a
+    stage depends on whether the export has ``is_closed`` at all.
+    """
+    path, schema = table_path(location, name), schemas.TABLES[name]
+    if name == "stages":
+        present = spark.read.parquet(path).columns
+        schema = T.StructType([field for field in schema if field.name in present])
+    return spark.read.schema(schema).parquet(path)
 
 
 def feed_glob(location: str, name: str = "task_changes") -> str:

@@ -15,6 +15,7 @@ CASES = [
     ("drill_exact", plans.DRILL_EXACT_SQL),
     ("drill_cells", plans.DRILL_CELLS_SQL),
     ("drill_cells_compat", plans.DRILL_CELLS_COMPAT_SQL),
+    ("kpi_row_tasks", plans.KPI_ROW_TASKS_SQL),
     ("drill_mode_diff", plans.DRILL_MODE_DIFF_SQL),
     ("tasks_of_user", plans.TASKS_OF_USER_SQL),
     ("tasks_in_stages", plans.TASKS_IN_STAGES_SQL),

@@ -12,6 +12,8 @@ CASES = [
     ("kpi_group_by", plans.KPI_GROUP_BY_SQL),
     ("kpi_by_project", plans.KPI_BY_PROJECT_SQL),
     ("kpi_by_period", plans.KPI_BY_PERIOD_SQL),
+    ("kpi_by_year", plans.KPI_BY_YEAR_SQL),
+    ("kpi_by_quarter", plans.KPI_BY_QUARTER_SQL),
     ("kpi_by_user_year", plans.KPI_BY_USER_YEAR_SQL),
     ("kpi_row_id", plans.KPI_ROW_ID_SQL),
     ("kpi_list", plans.KPI_LIST_SQL),

@@ -29,6 +29,8 @@ CASES = [
     (L, "stage_dwell_time_by_period", L.STAGE_DWELL_TIME_BY_PERIOD_SQL),
     (L, "change_log_validate", L.CHANGE_LOG_VALIDATE_SQL),
     (L, "late_change_report", L.LATE_CHANGE_REPORT_SQL),
+    (L, "assignee_history", L.ASSIGNEE_HISTORY_SQL),
+    (L, "stage_month_end", L.STAGE_MONTH_END_SQL),
     (audit_jobs, "period_override_audit", audit_jobs.PERIOD_OVERRIDE_AUDIT_SQL),
     (audit_jobs, "missing_done_date_audit", audit_jobs.MISSING_DONE_DATE_AUDIT_SQL),
     (audit_jobs, "reference_integrity_audit", audit_jobs.REFERENCE_INTEGRITY_AUDIT_SQL),
