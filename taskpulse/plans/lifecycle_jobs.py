@@ -7,6 +7,7 @@ the exported rows, changes up to it can be checked against them.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -163,20 +164,20 @@ def kpi_delta(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> Da
 
 def kpi_merge_refresh(spark: SparkSession, location: str, export_time=EXPORT_TIME,
                       store: str | None = None) -> DataFrame:
-    """Refresh a stored KPI table by upserting only the cells the changes affect.
+    """Refresh a stored KPI table by writing only the cells the changes affect.
 
-    Without ``store`` the stored table is first built from the snapshot.  The
-    refreshed table is written as a new version: untouched cells are copied,
-    changed cells updated, new cells inserted and emptied cells dropped.
+    The folder ``store`` (a new one if not given) keeps the snapshot's KPI,
+    written once, and for each refresh the count changes of all cells since.
+    Readers take the snapshot and the last of these, so refreshing again for
+    the same changes gives the same table, and earlier results stay readable.
     """
     t = load_tables(spark, location)
     before, delta = _cell_delta(t, export_time)
-    if store is None:
-        store = write_table(before, new_location(spark, "kpi_store"))
-    stored = read_written(spark, store, schemas.KPI)
-    merged = kpi_ops.apply_count_delta(stored, delta)
-    path = write_table(merged, new_location(spark, "kpi_store"))
-    return read_written(spark, path, schemas.KPI)
+    store = (store or new_location(spark, "kpi_store")).rstrip("/")
+    before.write.mode("ignore").parquet(f"{store}/snapshot")
+    changed = write_table(delta, f"{store}/changes/{time.time_ns()}")
+    return kpi_ops.apply_count_delta(read_written(spark, f"{store}/snapshot", schemas.KPI),
+                                     spark.read.schema(delta.schema).parquet(changed))
 
 
 def snapshot_log_reconcile(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> DataFrame:

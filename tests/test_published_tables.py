@@ -27,6 +27,14 @@ def test_batches_of_new_tasks_add_up(spark, sf_tiny, odd_dir, tmp_path):
     assert spark.read.option("mergeSchema", True).parquet(table).count() == one + two
 
 
+def test_refreshing_a_stored_kpi_twice_equals_once(spark, sf_tiny, tmp_path):
+    store = str(tmp_path / "kpi")
+    first = lifecycle_jobs.kpi_merge_refresh(spark, sf_tiny, store=store)
+    once = sorted(map(str, first.collect()))
+    twice = lifecycle_jobs.kpi_merge_refresh(spark, sf_tiny, store=store)
+    assert sorted(map(str, twice.collect())) == once == sorted(map(str, first.collect()))
+
+
 @pytest.fixture
 def without_closed_flag(spark, sf_tiny, tmp_path):
     for name in ("tasks", "task_assignees"):
