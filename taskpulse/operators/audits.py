@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from taskpulse.functions import hours_between, period_year, stage_year
-from taskpulse.sources.storage import broadcast_bounded
+from taskpulse.operators.stages import closed_stages
 
 
 def period_override_audit(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     """Tasks whose reporting year comes from a year in the stage name, not their own dates."""
-    st = broadcast_bounded(stages.select("stage_id", "stage_name",
-                                         stage_year("stage_name").alias("report_year")))
+    st = stages.select("stage_id", "stage_name", stage_year("stage_name").alias("report_year"))
     stored = F.coalesce(F.col("x_year"), period_year(F.coalesce(F.col("done_date"), F.col("create_date"))))
     j = tasks.join(st, "stage_id").withColumn("stored_year", stored)
     cond = F.col("report_year").isNotNull() & ~F.col("report_year").eqNullSafe(F.col("stored_year"))
@@ -20,8 +19,7 @@ def period_override_audit(tasks: DataFrame, stages: DataFrame) -> DataFrame:
 
 def missing_done_date_audit(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     """Closed tasks without a completion date, and open tasks with one."""
-    closed_ids = broadcast_bounded(stages.where(F.col("is_closed")).select("stage_id").distinct()
-                                   .withColumn("_closed", F.lit(True)))
+    closed_ids = closed_stages(stages).withColumn("_closed", F.lit(True))
     j = tasks.join(closed_ids, "stage_id", "left")
     closed = F.coalesce(F.col("_closed"), F.lit(False))
     issue = (F.when(closed & F.col("done_date").isNull(), F.lit("closed_without_date"))

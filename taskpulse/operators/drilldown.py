@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from taskpulse.functions import ARCHIVE_WORDS, name_contains, norm
 from taskpulse.operators.stages import STATUSES
 from taskpulse.schemas import KPI_KEYS
-from taskpulse.sources.storage import broadcast_bounded
 
 METRICS = ("total", "done", "backlog", "todo", "in_progress")
 TASK_COLUMNS = ["task_id", "project_id", "stage_id", "x_year", "x_quarter", "active"]
@@ -50,7 +49,7 @@ def _stage_info(stages: DataFrame) -> DataFrame:
 
 def tasks_with_stage(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     """Tasks with their stage's normalized name and closed flag; no stage gives NULLs."""
-    st = broadcast_bounded(_stage_info(stages))
+    st = _stage_info(stages)
     return (tasks.join(st, "stage_id", "left")
             .withColumn("has_stage", F.coalesce(F.col("has_stage"), F.lit(False))))
 
@@ -206,8 +205,7 @@ def drill_cells_compat(tasks: DataFrame, stages: DataFrame, assignees: DataFrame
     patterns = [r["pattern"] for r in req.select("pattern").distinct().collect()]
 
     st = tasks_with_stage(tasks.where(F.col("active")), stages)
-    arch = broadcast_bounded(archive_years(stages).groupBy("stage_id")
-                             .agg(F.collect_set("year").alias("arch_years")))
+    arch = archive_years(stages).groupBy("stage_id").agg(F.collect_set("year").alias("arch_years"))
     st = st.join(arch, "stage_id", "left")
     yearset = F.array_distinct(F.array_compact(F.concat(
         F.array(F.col("x_year")), F.coalesce(F.col("arch_years"), F.array().cast("array<int>")))))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from taskpulse.functions import period_year, period_quarter
 from taskpulse.operators.stages import reporting_stages
-from taskpulse.sources.storage import broadcast_bounded
 
 FACT_COLUMNS = ["task_id", "user_id", "project_id", "stage_id", "year", "quarter",
                 "status", "is_done", "active"]
@@ -35,7 +34,7 @@ def with_reporting_period(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     else the stored ``x_quarter``, else the quarter of that date.  A missing or
     unknown stage is in progress.
     """
-    st = broadcast_bounded(reporting_stages(stages))
+    st = reporting_stages(stages)
     d = F.coalesce(F.col("done_date"), F.col("create_date"))
     archive = F.coalesce(F.col("is_archive"), F.lit(False))
     joined = tasks.join(st, "stage_id", "left")

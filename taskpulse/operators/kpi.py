@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from taskpulse.functions import done_pct, norm, period_label, quarter_label
 from taskpulse.schemas import COUNTS, KPI_KEYS
-from taskpulse.sources.storage import broadcast_bounded
 
 KPI_COLUMNS = KPI_KEYS + COUNTS + ["done_pct"]
 _STATUS_OF_COUNT = {
@@ -65,16 +64,13 @@ def with_row_id(kpi: DataFrame) -> DataFrame:
         *kpi.columns, (F.col("_offset") + place).cast("long").alias("row_id"))
 
 
-def kpi_list(kpi: DataFrame, users: DataFrame, projects: DataFrame,
-             dimension_rows: int = 1_000_000) -> DataFrame:
+def kpi_list(kpi: DataFrame, users: DataFrame, projects: DataFrame) -> DataFrame:
     """The KPI as a labelled list: user and project names, quarter label, rounded percentage.
 
     A NULL key reads 'Undefined'; an unknown id or an unnamed user reads NULL.
     """
-    u = broadcast_bounded(users.select("user_id", "user_name").dropDuplicates(["user_id"]),
-                          dimension_rows)
-    p = broadcast_bounded(projects.select("project_id", "project_name")
-                          .dropDuplicates(["project_id"]), dimension_rows)
+    u = users.select("user_id", "user_name").dropDuplicates(["user_id"])
+    p = projects.select("project_id", "project_name").dropDuplicates(["project_id"])
     out = kpi.join(u, "user_id", "left").join(p, "project_id", "left")
     return out.select(
         "user_id",

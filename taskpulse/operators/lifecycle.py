@@ -14,7 +14,7 @@ from taskpulse.functions import period_quarter, period_year
 from taskpulse.operators.replay import (
     Replay, dedupe_changes, seeds_from_tasks, with_closed,
 )
-from taskpulse.sources.storage import broadcast_bounded
+from taskpulse.operators.stages import closed_stages
 
 TASK_COLUMNS = ["task_id", "project_id", "stage_id", "task_name", "create_date", "write_date",
                 "done_date", "active", "x_year", "x_quarter"]
@@ -56,8 +56,7 @@ def copy_tasks(copies: DataFrame, tasks: DataFrame, stages: DataFrame) -> DataFr
     copy time.  The source's ``done_date`` is never inherited.  Copies of
     missing tasks give no row (see :func:`orphan_copies`).
     """
-    closed = broadcast_bounded(stages.where(F.col("is_closed")).select("stage_id").distinct()
-                               .withColumn("_closed", F.lit(True)))
+    closed = closed_stages(stages).withColumn("_closed", F.lit(True))
     src = tasks.select(F.col("task_id").alias("source_task_id"), "project_id", "stage_id", "active")
     joined = (copies.join(src, copies["task_id"] == src["source_task_id"])
               .join(closed, "stage_id", "left"))

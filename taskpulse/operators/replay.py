@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from taskpulse.functions import period_quarter, period_year
 from taskpulse.operators.stages import closed_stages
-from taskpulse.sources.storage import broadcast_bounded
 
 ORDER = ("changed_at", "change_id")
 FIELDS = ("stage_id", "project_id", "active", "create_time")
@@ -48,9 +47,8 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
 
 
 def closed_stage_ids(stages: DataFrame) -> DataFrame:
-    """Ids of stages that close a task, checked small enough to broadcast."""
-    return broadcast_bounded(closed_stages(stages)
-                             .withColumn("_closed", F.lit(True)))
+    """Ids of stages that close a task."""
+    return closed_stages(stages).withColumn("_closed", F.lit(True))
 
 
 def with_closed(changes: DataFrame, stages: DataFrame, closed_ids: DataFrame | None = None) -> DataFrame:
@@ -81,7 +79,7 @@ def with_closed_at(changes: DataFrame, versions: DataFrame, at: Column) -> DataF
     A broadcast equi-join on the stage with a range condition on the instant;
     each change matches at most one version.  Stages without versions are open.
     """
-    iv = broadcast_bounded(stage_version_intervals(versions))
+    iv = stage_version_intervals(versions)
     c = changes.withColumn("_at", at)
     cond = [c["stage_id"] == iv["stage_id"],
             iv["_from"].isNull() | (c["_at"] >= iv["_from"]),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from taskpulse.sources.storage import broadcast_bounded
 
 
 def tasks_of_user(tasks: DataFrame, assignees: DataFrame, user_id: int) -> DataFrame:
@@ -19,7 +18,7 @@ def tasks_in_stages(tasks: DataFrame, stages: DataFrame, predicate: Column) -> D
     A semi join with the filtered stages: a negated predicate still requires
     the stage to exist, so tasks with a NULL or unknown stage never qualify.
     """
-    chosen = broadcast_bounded(stages.where(predicate).select("stage_id"))
+    chosen = stages.where(predicate).select("stage_id")
     return tasks.join(chosen, "stage_id", "left_semi")
 
 
@@ -60,6 +59,6 @@ def stage_usage(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     counts = (tasks.groupBy("stage_id")
               .agg(F.count(F.lit(1)).alias("task_count"),
                    F.count_if(F.coalesce(F.col("active"), F.lit(False))).alias("active_count")))
-    names = broadcast_bounded(stages.select("stage_id", "stage_name"))
+    names = stages.select("stage_id", "stage_name")
     return (counts.join(names, "stage_id", "left")
             .select("stage_id", "stage_name", "task_count", "active_count"))

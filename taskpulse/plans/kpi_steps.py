@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.operators import facts as facts_ops, kpi as kpi_ops, stages as stage_ops
 from taskpulse.plans.kpi_reports import STAGE_CLASSIFY_SQL, TASK_FACTS_SQL, TASK_KPI_SQL, build_kpi
-from taskpulse.sources import broadcast_bounded, load_tables
+from taskpulse.sources import load_tables
 
 
 def task_scan(spark: SparkSession, location: str) -> DataFrame:
@@ -69,7 +69,7 @@ def task_stage_join(spark: SparkSession, location: str) -> DataFrame:
     """Tasks with their stage's attributes; tasks without a known stage keep NULLs."""
     t = load_tables(spark, location)
     st = _classified(spark, location).drop("norm")
-    return (t.tasks.select("task_id", "project_id", "stage_id").join(broadcast_bounded(st), "stage_id", "left")
+    return (t.tasks.select("task_id", "project_id", "stage_id").join(st, "stage_id", "left")
             .select("task_id", "project_id", "stage_id", "stage_name", "closed", "is_done", "status"))
 
 

@@ -1,13 +1,9 @@
 """Readers and writers for the work-tracking tables."""
 
 from taskpulse.sources.tables import Tables, load_tables, read_table, read_change_stream
-from taskpulse.sources.storage import (
-    shared_dir, new_location, table_location, write_table, read_written,
-    broadcast_bounded,
-)
+from taskpulse.sources.storage import new_location, read_written, shared_dir, write_table
 
 __all__ = [
     "Tables", "load_tables", "read_table", "read_change_stream",
-    "shared_dir", "new_location", "table_location", "write_table", "read_written",
-    "broadcast_bounded",
+    "shared_dir", "new_location", "write_table", "read_written",
 ]

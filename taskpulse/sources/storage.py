@@ -1,4 +1,4 @@
-"""Where jobs write their tables, and how small dimensions are broadcast.
+"""Where jobs write their tables.
 
 Written tables and streaming checkpoints live under the shared folder the
 cluster names in ``spark.checkpoint.dir``.  Only a local-mode session without
@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,11 +26,6 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """A stable location for a named table that a job replaces on every run."""
-    return f"{shared_dir(spark)}/tables/{name}"
-
-
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh location that no earlier run has used, for versioned snapshots."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
@@ -48,14 +43,3 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table back with its declared schema, keeping column order."""
     df = spark.read.schema(schema).parquet(path)
     return df.select(*schema.fieldNames())
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a dimension only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the dimension turns out large; a larger side is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
