@@ -20,8 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from taskpulse.llm.components import connected_components
-
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 
 
@@ -52,6 +50,20 @@ def quoted_sources(messages: DataFrame) -> DataFrame:
     return counted.groupBy("conversation", "turn").agg(best.getField("source").alias("reply_to"))
 
 
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """(conversation, turn, thread): the first message that each reply leads back to.
+
+    Every round follows twice as many replies at once, so long threads take few.
+    """
+    threads = replies.withColumnRenamed("reply_to", "thread").checkpoint()
+    while True:
+        further = threads.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("start"))
+        joined = threads.join(further, ["conversation", "thread"], "left").checkpoint()
+        threads = joined.select("conversation", "turn", F.coalesce("start", "thread").alias("thread"))
+        if joined.filter("start IS NOT NULL").isEmpty():
+            return threads
+
+
 def unquoted_threads(messages: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn",
                      text_column: str = "text") -> DataFrame:
     """The messages in ``row`` with ``place`` in their conversation, ``thread``, ``reply_to`` and ``own_text``.
@@ -61,11 +73,7 @@ def unquoted_threads(messages: DataFrame, conversation_column: str = "conv_id",
     named = messages.select(F.struct("*").alias("row"), F.col(conversation_column).alias("conversation"),
                             F.col(turn_column).cast("long").alias("turn"), F.col(text_column).alias("text"))
     replies = quoted_sources(named.drop("row")).checkpoint()
-    links = replies.select(F.struct("conversation", "turn").alias("reply"),
-                           F.struct("conversation", F.col("reply_to").alias("turn")).alias("source"))
-    threads = connected_components(links, "reply", "source").select(
-        F.col("id.conversation").alias("conversation"), F.col("id.turn").alias("turn"), F.col("component.turn").alias("thread"))
-    placed = named.join(replies, ["conversation", "turn"], "left").join(threads, ["conversation", "turn"], "left")
+    placed = named.join(replies, ["conversation", "turn"], "left").join(thread_starts(replies), ["conversation", "turn"], "left")
     placed = placed.withColumn("thread", F.coalesce("thread", "turn"))
     order = Window.partitionBy("conversation").orderBy("thread", "turn")
     return placed.select("row", F.row_number().over(order).alias("place"), "thread", "reply_to",
