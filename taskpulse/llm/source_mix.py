@@ -30,6 +30,8 @@ from taskpulse.sources.tables import table_path
 #: Words in a block, blocks in a shard.
 BLOCK_SIZE = 1 << 18
 SHARD_BLOCKS = 64
+#: Up to so many draws (about 50 bytes each) are broadcast to the documents; more are joined by a shuffle.
+BROADCAST_DRAWS = 1 << 18
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -129,7 +131,10 @@ def mixed(docs: DataFrame, size: Column, key: Column, source_column: str = "sour
     quotas = {r["source_no"]: r["count"] for r in draws.groupBy("source_no").count().orderBy("source_no").collect()}
     draws = draws.join(_leaves(spark, quotas, seed), ["source_no", "draw"]).checkpoint()
 
-    whole = rows.join(draws.filter("quota IS NULL"), ["source_no", "block"])
+    full = draws.filter("quota IS NULL")
+    if sum(quotas.values()) <= BROADCAST_DRAWS:
+        full = F.broadcast(full)
+    whole = rows.join(full, ["source_no", "block"])
     order = Window.partitionBy("source_no", "block").orderBy("key", "size")
     partial = (rows.join(F.broadcast(draws.filter("quota IS NOT NULL")), ["source_no", "block"])  # one block per source
                .withColumn("through", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
