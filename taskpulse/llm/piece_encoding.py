@@ -35,11 +35,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words that are kept for reuse in each Python worker, and the longest of them.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 KEPT_LENGTH = 40
 #: Up to this length the agenda is a plain list of merge ranks, one for each pair of neighbours.
 SHORT_WORD = 100
 NEVER = float("inf")
+#: Documents that are held as Python objects at a time.
+ROWS_AT_ONCE = 256
 
 
 class Vocabulary:
@@ -164,6 +166,12 @@ def encode(text: str, path: str, seed: int = 0, dropout: float = 0.0, variants:
     return np.array(pieces, np.int32)
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -174,7 +182,7 @@ def encode_texts(docs: DataFrame, text_column: str = "text", pieces_column: str
     path = model or default_model()
 
     def run(batches):
-        for batch in batches:
+        for batch in _few_rows(batches):
             at = batch.schema.get_field_index(text_column)
             texts = batch.column(at).to_pylist()
             found = pa.array([None if t is None else encode(t, path, seed, dropout, variants) for t in texts],
@@ -192,9 +200,8 @@ def decode_texts(encoded: DataFrame, pieces_column: str = "pieces", text_column:
     path = model or default_model()
 
     def run(batches):
-        for batch in batches:
+        for batch in _few_rows(batches):
             pieces = batch.column(batch.schema.get_field_index(pieces_column))
-            # One document at a time becomes Python numbers; a whole batch of them would fill the memory.
             texts = pa.array([vocabulary(path).decode(p.values.to_numpy().tolist()) if p.is_valid else None for p in pieces],
                              pa.string())
             yield pa.record_batch([*batch.columns[:-1], texts], schema=batch.schema)
