@@ -1,10 +1,10 @@
 """Find licences named or quoted in texts with ordered signature rules.
 
 Over two hundred patterns stand in ``license_signatures.txt``, the more telling
-ones first.  A text is looked at more closely only if it has a word that some
-rule needs, and a pattern is tried only if its keyword is there.  Where
-detections overlap, the earlier rule wins: one that lies within a detection of
-an earlier rule is dropped.  All of it is Spark expressions.
+ones first.  A pattern is tried only if its keyword starts at a word of the
+text; the keyword's end may lie within a word, as in "GPLv3".  Where detections
+overlap, the earlier rule wins: one that lies within a detection of an earlier
+rule is dropped.  All of it is Spark expressions.
 
 Words are runs of digits, letters and characters beyond ASCII; everything
 between them counts as one space.  A NULL or empty text has no words and no
@@ -83,12 +83,12 @@ def find_licenses(docs: DataFrame, rules: list[Signature] | None = None, text_co
     table = F.array(*[F.struct(F.lit(k).alias("order"), F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"),
                                F.lit(f" (?:{r.pattern})(?= )").alias("pattern"), F.lit(r.strength).alias("strength"),
                                F.lit(r.pattern in NAMES).alias("name")) for k, r in enumerate(rules)])
-    needed = F.array(*[F.lit(w) for w in sorted({max(r.keyword.split(), key=len) for r in rules})])
+    needed = F.lit(f" (?:{'|'.join(sorted({r.keyword for r in rules}))})")
     words = docs.select(F.struct("*").alias("row"), F.array_remove(
         F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), BETWEEN_WORDS), "").alias("words"))
-    text = words.select("row", F.size("words").alias("n_words"), F.when(
-        F.arrays_overlap("words", needed), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("text"))
-    tried = text.withColumn("tried", F.when(F.col("text").isNotNull(), F.filter(
+    text = words.select("row", F.size("words").alias("n_words"),
+                        F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"))
+    tried = text.withColumn("tried", F.when(F.rlike("text", needed), F.filter(
         table, lambda r: F.contains(F.col("text"), r["keyword"]))))
     places = tried.select("row", "n_words", F.coalesce(
         F.flatten(F.transform("tried", lambda r: _places(F.col("text"), r))),

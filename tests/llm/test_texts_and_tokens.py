@@ -50,6 +50,13 @@ def test_licenses(spark):
     assert license_rules.find_licenses(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_licenses_written_as_one_word(spark):
+    found = {"released under GPLv3": "gpl-3.0", "LGPLv2.1+": "lgpl-2.1", "AGPLv3": "agpl-3.0", "MPLv2": "mpl-2.0", "GPLv2 only": "gpl-2.0",
+             "0BSD": "0bsd", "the FreeBSD license": "bsd-2-clause", "Free Public License 1.0.0": "0bsd", "Licence Ouverte 2.0": "etalab-2.0"}
+    rows = license_rules.find_licenses(frame(spark, list(found))).select("row.text", "licenses.label").collect()
+    assert {r.text: r.label for r in rows} == {text: [label] for text, label in found.items()}
+
+
 def test_signatures_are_many_and_gated():
     rules = license_rules.read_signatures()
     assert len(rules) > 200 and all(r.keyword and r.pattern for r in rules)
