@@ -32,12 +32,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents drawn to the sources' target sizes, some of them repeatedly, in shuffled shards."""
-    return source_mix.mix_sources(docs)
+    return source_mix.mix_sources(docs, draw_column="draw")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Each drawn document with its pieces."""
-    return piece_encoding.encode_texts(docs)
+    """Each drawn document with its pieces; one that is drawn again is cut anew."""
+    return piece_encoding.encode_texts(docs, key_columns=("doc_id", "draw")).drop("draw")
 
 
 STAGES = [

@@ -1,14 +1,14 @@
 """Encode texts as SentencePiece BPE pieces with seeded merge-dropout, and decode them.
 
 Pieces are merged as the vocabulary's scores order it, best first and leftmost
-among equals.  With dropout, each candidate merge is skipped if a hash keyed by
-seed, variant, word and turn falls below the rate.  One text therefore
-has many segmentations, each of them reproducible, and all decode to the same
-text.  A document's variant comes from its text, so that a word is cut in
-several ways within one corpus while each way is worked out only once.
+among equals.  With dropout, each candidate merge at each place of a text is
+skipped at the given rate.  The draws follow from the seed, the text and the
+row's key, so that every row has a segmentation of its own, which is the same
+each time; all decode to the same text.
 
 No piece joins a character to a following space, so words are encoded on their
-own and kept for reuse.  Characters outside the vocabulary become their UTF-8
+own.  Only what follows from a word and the places of its skips is kept for
+reuse.  Characters outside the vocabulary become their UTF-8
 bytes, as does a literal U+2581, which the vocabulary uses for the space.  NULL
 has no pieces and decodes to NULL, the empty text has none and decodes to
 itself.
@@ -21,7 +21,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -68,34 +68,66 @@ class Vocabulary:
         return b"".join(map(self.surface.__getitem__, pieces))[1:].decode()
 
 
+class Skips:
+    """Tells for one candidate merge of a text after another whether it is skipped; ``left`` are taken before the next skip."""
+
+    def __init__(self, seed: int, dropout: float):
+        self.left = NEVER
+        if dropout:
+            random = np.random.Generator(np.random.PCG64(seed))
+            self.gaps = chain.from_iterable(random.geometric(dropout, 256).tolist() for _ in count())
+            self.left = next(self.gaps) - 1
+
+    def __next__(self) -> bool:
+        if self.left:
+            self.left -= 1
+            return False
+        self.left = next(self.gaps) - 1
+        return True
+
+
 class Words(dict):
-    """The pieces of each word under one seed and variant, worked out on first use."""
+    """(pieces, number of candidates) of each (word, k, ...) whose candidates k, ... are skipped."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
 
-    def __init__(self, vocabulary: Vocabulary, seed: int, dropout: float):
-        self.vocabulary, self.seed, self.limit = vocabulary, seed, int(dropout * 2**32)
+    def __missing__(self, key: tuple) -> tuple[tuple[int, ...], int]:
+        word, *places = key
+        turns = count()
+        pieces = self.pieces(word, map(places.__contains__, turns))
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[key] = found = pieces, next(turns)
+        return found
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def pieces(self, word: str, skipped: Iterator[bool]) -> tuple[int, ...]:
         ids = self.vocabulary.ids
-        pieces = tuple(chain.from_iterable(
-            (ids[p],) if p in ids else self.vocabulary.spelled(p) for p in self.merged(word)))
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = pieces
-        return pieces
-
-    def draws(self, word: str) -> Iterator[bool]:
-        """For the first, second ... candidate of a word: whether it is skipped."""
-        key = xxhash.xxh3_64_intdigest(word.encode(), self.seed)
-        while True:
-            key = (key * 0x5851F42D4C957F2D + 0x14057B7EF767814F) & 0xFFFFFFFFFFFFFFFF
-            yield key >> 32 < self.limit
-
-    def merged(self, word: str) -> list[str]:
+        return tuple(chain.from_iterable(
+            (ids[p],) if p in ids else self.vocabulary.spelled(p) for p in self.merged(word, skipped)))
+
+    def encode(self, text: str, skips: Skips) -> list[int]:
+        """The pieces of a text in which U+2581 stands for the space."""
+        found = []
+        for word in WORDS.findall(text):
+            if len(word) > KEPT_LENGTH:
+                found += self.pieces(word, skips)
+                continue
+            key, place = (word,), skips.left
+            pieces, turns = self[key]
+            while place < turns:
+                key += (place,)
+                pieces, turns = self[key]
+                place += next(skips.gaps)
+            skips.left = place - turns
+            found += pieces
+        return found
+
+    def merged(self, word: str, skipped: Iterator[bool]) -> list[str]:
         """Take the best candidate off the agenda until none is left."""
         if len(word) > SHORT_WORD:
-            return self.merged_long(word)
-        rank, skipped = self.vocabulary.rank.get, self.draws(word)
+            return self.merged_long(word, skipped)
+        rank = self.vocabulary.rank.get
         parts = list(word)
         agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (best := min(agenda)) < NEVER:
@@ -112,9 +144,9 @@ class Words(dict):
                 agenda[left - 1] = rank(parts[left - 1] + piece, NEVER)
         return parts
 
-    def merged_long(self, word: str) -> list[str]:
+    def merged_long(self, word: str, skipped: Iterator[bool]) -> list[str]:
         """The same with a heap and linked parts, for text without spaces."""
-        rank, skipped = self.vocabulary.rank, self.draws(word)
+        rank = self.vocabulary.rank
         parts = list(word)
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
@@ -148,21 +180,23 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 @cache
-def words(path: str, seed: int, dropout: float) -> Words:
-    return Words(vocabulary(path), seed, dropout)
+def words(path: str) -> Words:
+    return Words(vocabulary(path))
+
 
+def encode(text: str, path: str, seed: int = 0, dropout: float = 0.0, key: int = 0) -> np.ndarray:
+    """The piece ids of one text; without dropout, those of the SentencePiece library.
 
-def encode(text: str, path: str, seed: int = 0, dropout: float = 0.0, variants: int = 1) -> np.ndarray:
-    """The piece ids of one text; without dropout, those of the SentencePiece library."""
+    With dropout, rows of the same text have segmentations of their own if their ``key`` differs.
+    """
     if not text:
         return np.empty(0, np.int32)
-    variant = xxhash.xxh3_64_intdigest(text.encode(), seed) % variants if dropout else 0
-    known = words(path, seed * variants + variant, dropout)
+    known, skips = words(path), Skips(xxhash.xxh3_64_intdigest(f"{key} {text}".encode(), seed), dropout)
     runs = (" " + text).split(SPACE)
-    pieces = list(chain.from_iterable(map(known.__getitem__, WORDS.findall(runs[0].replace(" ", SPACE)))))
+    pieces = known.encode(runs[0].replace(" ", SPACE), skips)
     for run in runs[1:]:
         pieces += known.vocabulary.spelled(SPACE)
-        pieces.extend(chain.from_iterable(map(known.__getitem__, WORDS.findall(run.replace(" ", SPACE)))))
+        pieces += known.encode(run.replace(" ", SPACE), skips)
     return np.array(pieces, np.int32)
 
 
@@ -177,21 +211,24 @@ def default_model() -> str:
 
 
 def encode_texts(docs: DataFrame, text_column: str = "text", pieces_column: str = "pieces", model: str | None = None,
-                 seed: int = 1, dropout: float = 0.1, variants: int = 2) -> DataFrame:
-    """The rows with an added (or replaced) column of piece ids; every executor reads ``model`` from its own disk."""
+                 seed: int = 1, dropout: float = 0.1, key_columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The rows with an added (or replaced) column of piece ids; every executor reads ``model`` from its own disk.
+
+    Rows of the same text that differ in ``key_columns`` are cut independently.
+    """
     path = model or default_model()
 
     def run(batches):
         for batch in _few_rows(batches):
             at = batch.schema.get_field_index(text_column)
-            texts = batch.column(at).to_pylist()
-            found = pa.array([None if t is None else encode(t, path, seed, dropout, variants) for t in texts],
+            texts, keys = batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
+            found = pa.array([None if t is None else encode(t, path, seed, dropout, key) for t, key in zip(texts, keys)],
                              pa.list_(pa.int32()))
-            yield pa.record_batch([*batch.columns[:-1], found], schema=batch.schema)
+            yield batch.set_column(batch.num_columns - 1, pieces_column, found)
 
-    rows = docs.withColumn(pieces_column, F.lit(None).cast("array<int>"))
-    last = [*(c for c in rows.columns if c != pieces_column), pieces_column]
-    return rows.select(last).mapInArrow(run, rows.select(last).schema)
+    kept = [c for c in docs.columns if c != pieces_column]
+    schema = docs.select(*kept, F.lit(None).cast("array<int>").alias(pieces_column)).schema
+    return docs.select(*kept, F.xxhash64(*key_columns).alias(pieces_column)).mapInArrow(run, schema)
 
 
 def decode_texts(encoded: DataFrame, pieces_column: str = "pieces", text_column: str = "decoded",

@@ -108,8 +108,8 @@ def mixed(docs: DataFrame, size: Column, key: Column, source_column: str = "sour
     """Draw a mix of ``share`` times the total size of ``docs``.
 
     Sources in code-point order get ``weights`` in turn.  Returns the drawn
-    rows, (row, size, shard, place) with the input row in ``row``, once for
-    each time it is taken; and the sources, (source, source_no, source_size,
+    rows, (row, size, shard, place, pass) with the input row in ``row``, once for
+    each time it is taken, in passes from 0 on; and the sources, (source, source_no, source_size,
     target).  Only one row per source passes through the driver.
     """
     spark = docs.sparkSession
@@ -140,7 +140,7 @@ def mixed(docs: DataFrame, size: Column, key: Column, source_column: str = "sour
                .withColumn("through", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
                .filter("through - size / 2 <= quota"))
     place = _keyed(seed, "shard", "pass", "key").alias("place")
-    drawn = whole.select("row", "size", "shard", place).union(partial.select("row", "size", "shard", place))
+    drawn = whole.select("row", "size", "shard", place, "pass").union(partial.select("row", "size", "shard", place, "pass"))
     return drawn, sources.drop("blocks")
 
 
@@ -151,10 +151,14 @@ def n_words(text: str) -> Column:
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source", **options) -> DataFrame:
-    """The input columns of every drawn document, partitioned by shard and shuffled within it."""
+                source_column: str = "source", draw_column: str | None = None, **options) -> DataFrame:
+    """The input columns of every drawn document, partitioned by shard and shuffled within it.
+
+    ``draw_column`` adds a number that tells a document's draws apart.
+    """
     drawn, _ = mixed(docs, n_words(text_column), F.col(id_column), source_column, **options)
-    return drawn.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
+    return drawn.repartition("shard").sortWithinPartitions("shard", "place").select(
+        "row.*", *([F.col("pass").alias(draw_column)] if draw_column else []))
 
 
 def document_mix(spark: SparkSession, location: str) -> DataFrame:

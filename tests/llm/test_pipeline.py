@@ -19,3 +19,12 @@ def test_stages_hand_on_documents(spark, name, tmp_path):
         assert docs.columns[:len(columns)] == columns
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] < sizes[4] == sizes[5]
     assert docs.columns == [*columns, "pieces"]
+
+
+def test_documents_drawn_again_are_cut_anew(spark):
+    text = "Several segmentations of one regularised document. " * 20
+    docs = spark.createDataFrame([(k, text, "a" if k else "b") for k in range(40)], "doc_id long, text string, source string")
+    drawn = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert len(drawn) > len({r.doc_id for r in drawn})
+    encoded = corpus_pipeline.encode_pieces(spark, spark.createDataFrame(drawn), "").collect()
+    assert len({tuple(r.pieces) for r in encoded}) == len(drawn)

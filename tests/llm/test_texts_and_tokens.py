@@ -92,9 +92,29 @@ def test_seeds_give_other_segmentations():
     assert len(ways) > 10 and ways == again
 
 
+def test_every_place_and_row_is_cut_on_its_own(spark):
+    for text in ["segmentations " * 400, "▁ " + "segmentations " * 400]:
+        encoded = piece_encoding.encode_texts(frame(spark, [text] * 20), dropout=0.2).collect()
+        assert len({tuple(r.pieces) for r in encoded}) == 20
+        vocabulary = piece_encoding.vocabulary(piece_encoding.default_model())
+        cuts = b"|".join(vocabulary.surface[k] for k in encoded[0].pieces).split(b"| ")
+        assert len(set(cuts)) > 10
+        again = piece_encoding.encode_texts(frame(spark, [text] * 20).repartition(3), dropout=0.2).collect()
+        assert {r.doc_id: r.pieces for r in again} == {r.doc_id: r.pieces for r in encoded}
+
+
+def test_kept_words_are_cut_like_new_ones():
+    words = piece_encoding.words(piece_encoding.default_model())
+    text = "▁several▁segmentations▁of▁regularised▁texts" * 300
+    skips = piece_encoding.Skips(4, 0.2)
+    cut = [k for word in piece_encoding.WORDS.findall(text) for k in words.pieces(word, skips)]
+    assert words.encode(text, piece_encoding.Skips(4, 0.2)) == cut
+
+
 def test_long_words_merge_like_short_ones():
-    words = piece_encoding.words(piece_encoding.default_model(), 3, 0.2)
+    words = piece_encoding.words(piece_encoding.default_model())
     random.seed(6)
-    for _ in range(2000):
+    for seed in range(2000):
         word = "".join(random.choices("▁aabthetionring.1é🦊", k=random.randint(1, 30)))
-        assert words.merged(word) == words.merged_long(word)
+        cut = words.merged(word, piece_encoding.Skips(seed, 0.2))
+        assert cut == words.merged_long(word, piece_encoding.Skips(seed, 0.2))
