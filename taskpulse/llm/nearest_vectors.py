@@ -4,7 +4,7 @@ Vectors are dealt to shards of bounded size.  In a shard each tree is a sorted
 array of long bit strings, one bit for the side of a random plane on which a
 vector lies.  A query looks up its own string in every tree.  Starting from the
 longest common prefix it shortens the prefix in all trees at once, until enough
-entries match; these are compared exactly.  Every query meets every shard, in
+different vectors match, or else takes the whole shard; these are compared exactly.  Every query meets every shard, in
 blocks, so recall doesn't depend on the number of vectors.
 
 Vectors that are NULL, zero or of zero length, or hold a NULL or non-finite
@@ -28,6 +28,8 @@ TREES = 128
 BITS = 24
 #: Ascend until the trees together give so many entries for each vector of the shard.
 ENTRIES_SHARE = 0.6
+#: They must also hold so many of the shard's vectors, as a few copies of a vector match in every tree.
+VECTORS_SHARE = 0.3
 SEED = 11
 
 
@@ -49,33 +51,36 @@ class Forest:
     def hashed(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return (vectors @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1))
 
-    def candidates(self, queries: np.ndarray, enough: float):
-        """For each query, the positions of the vectors that share its longest sufficient prefix in any tree."""
+    def candidates(self, queries: np.ndarray, k: int):
+        """(query, positions) of the vectors that share the query's longest sufficient prefix in any tree."""
+        n = len(self.vectors)
+        entries, different = max(ENTRIES_SHARE * n, 50 * k), max(VECTORS_SHARE * n, 50 * k)
         strings = np.array([self.hashed(queries, tree) for tree in self.planes])
-        first = np.zeros(strings.shape, np.int64)
-        last = np.full(strings.shape, len(self.vectors))
-        open_ = np.ones(len(queries), bool)
+        open_ = np.arange(len(queries) if different < n else 0)
         for cut in range(BITS):
+            if not open_.size:
+                break
             prefix = strings[:, open_] >> cut
             low = np.array([np.searchsorted(s, p << cut) for s, p in zip(self.strings, prefix)])
             high = np.array([np.searchsorted(s, (p + 1) << cut) for s, p in zip(self.strings, prefix)])
-            reached = (high - low).sum(axis=0) >= enough
-            done = np.flatnonzero(open_)[reached]
-            first[:, done], last[:, done] = low[:, reached], high[:, reached]
-            open_[done] = False
-            if not open_.any():
-                break
-        for k in range(len(queries)):
-            found = np.zeros(len(self.vectors), bool)
-            for order, a, b in zip(self.order, first[:, k], last[:, k]):
-                found[order[a:b]] = True
-            yield np.flatnonzero(found)
+            left = np.ones(len(open_), bool)
+            for at in np.flatnonzero((high - low).sum(axis=0) >= entries):
+                found = np.zeros(n, bool)
+                for order, a, b in zip(self.order, low[:, at], high[:, at]):
+                    found[order[a:b]] = True
+                positions = np.flatnonzero(found)
+                if len(positions) > different:  # one may be the query itself
+                    left[at] = False
+                    yield open_[at], positions
+            open_ = open_[left]
+        for query in open_ if different < n else range(len(queries)):
+            yield query, np.arange(n)
 
 
 def nearest_in_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """(query id, id, score) of up to ``k`` nearest other vectors found for each query; ties go to the smaller id."""
-    enough = max(ENTRIES_SHARE * len(ids), 50 * k)
-    for own, query, near in zip(query_ids, queries, Forest(vectors).candidates(queries, enough)):
+    for at, near in Forest(vectors).candidates(queries, k):
+        own, query = query_ids[at], queries[at]
         near = near[ids[near] != own]
         score = vectors[near] @ query
         if near.size > k:  # leave some room for rounding, which differs between places in a matrix

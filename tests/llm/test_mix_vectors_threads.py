@@ -72,7 +72,22 @@ def test_nearest_vectors_recall_and_ties(spark):
         hits += len(set(best) & {k for k, _ in near})
         assert len(near) == 20 and all(score == scores[k] for k, score in near)
     assert hits >= 0.9 * 20 * len(found)
-    assert [k for k, _ in found[40]] == list(range(1000, 1020))
+    scores = (vectors * vectors[40]).sum(axis=1)
+    best = [k for k in np.lexsort((np.arange(3000), -scores)) if k != 40][:20]
+    assert [k for k, _ in found[40]] == best and set(range(1000, 1014)) < set(best)
+
+
+@pytest.mark.parametrize("n", [500, 2000])
+def test_copies_leave_room_for_other_neighbours(n):
+    vectors = np.random.default_rng(5).standard_normal((n, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:100] = np.repeat(vectors[:10], 10, axis=0)
+    ids, hits = np.arange(n), 0
+    for own, near, _ in nearest_vectors.nearest_in_shard(ids, vectors, ids[:100:10], vectors[:100:10], 20):
+        best = [k for k in np.lexsort((ids, -(vectors * vectors[own]).sum(axis=1))) if k != own][:20]
+        assert len(near) == 20
+        hits += len(set(best) & set(near.tolist()))
+    assert hits >= 0.9 * 20 * 10
 
 
 def test_few_vectors_give_all_candidates(spark):
