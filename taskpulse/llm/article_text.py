@@ -2,9 +2,9 @@
 
 For every element the composite text density is worked out: characters per tag,
 lowered where text stands in links.  The element whose children have the largest
-sum of densities holds the article.  Elements beside the way from there up to
-the body belong to it as well if they are of the same kind and as dense as the
-thinnest element on that way.
+sum of densities holds the article.  What stands beside the way from there up to
+the body belongs to it as well if it is a heading, or as dense as the thinnest
+element on that way or the thinnest paragraph of the article.
 
 Elements that never hold article text, by their tag or by a class, id or role
 that names them (menus, adverts, comments and the like), are left out first.
@@ -20,6 +20,7 @@ import html
 import math
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -40,6 +41,7 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
 #: Tags that end an open element of the same group, as their end tags may be omitted.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 CONTAINERS = frozenset("article aside blockquote body div dl footer form header li main nav ol section table td ul".split())
 
 NEVER_ARTICLE = frozenset("head nav footer aside form dialog menu button select object canvas".split())
@@ -178,6 +180,20 @@ def text_of(element: Element) -> str:
     return " ".join("".join(found).split())
 
 
+def _keep_dense(parent: Element, step: Element, threshold: float) -> None:
+    """Leave only the dense parts and headings beside ``step``; text with its inline elements is one part."""
+    kept = []
+    for inline, run in groupby(parent.parts, lambda p: p is not step and (isinstance(p, str) or p.name in INLINE)):
+        run = list(run)
+        if inline:
+            chars = sum(len(p.strip()) if isinstance(p, str) else p.chars - p.link_chars for p in run)
+            kept += run if chars * math.log(max(chars, 1)) >= threshold else [" "]
+        else:
+            kept += [p for p in run if p is step or p.density >= threshold or p.name in HEADINGS
+                     or p.children and all(c.name in HEADINGS for c in p.children)]
+    parent.parts = kept
+
+
 def article_text(page: str | None) -> str:
     """The article of one page."""
     elements = parse(page or "")
@@ -191,11 +207,11 @@ def article_text(page: str | None) -> str:
     way = [best]
     while way[-1].parent and way[-1].name != "body":
         way.append(way[-1].parent)
-    threshold = min(e.density for e in way)
-    beside = best.parent.children if best.parent else [best]
-    return " ".join(filter(None, (
-        text_of(e) for e in beside
-        if e is best or (e.name, e.named) == (best.name, best.named) and e.density >= threshold)))
+    paragraphs = [e for e in best.children if e.name == "p" and e.chars > 2 * e.link_chars]
+    threshold = min(e.density for e in way + paragraphs)
+    for step, parent in zip(way, way[1:]):
+        _keep_dense(parent, step, threshold)
+    return text_of(way[-1])
 
 
 @F.pandas_udf(T.StringType())

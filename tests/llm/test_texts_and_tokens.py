@@ -31,6 +31,21 @@ def test_article_of_a_page():
                                                .replace("link .", "link."))
 
 
+def test_article_in_several_parts():
+    def paragraphs(name, n):
+        return [f"{name} {k} " + "text " * 38 + "end." for k in range(n)]
+
+    def html(texts):
+        return "".join(f"<p>{t}</p>" for t in texts)
+
+    links = "<div class=more>" + "<a href=x>Another page of this site</a> " * 10 + "</div>"
+    lead, long, short = paragraphs("lead", 3), paragraphs("long", 10), paragraphs("short", 5)
+    nested = f"<body><div><h1>Title</h1>{html(lead)}<div class=text>{html(long)}</div></div>{links}"
+    assert article_text.article_text(nested) == " ".join(["Title", *lead, *long])
+    sections = f"<body>{links}<section id=a>{html(long)}</section><section id=b><h2>Next</h2>{html(short)}</section>"
+    assert article_text.article_text(sections) == " ".join([*long, "Next", *short])
+
+
 def test_article_of_odd_pages(spark):
     pages = {None: "", "": "", "plain &amp; simple": "plain & simple", "<!-- x": "", "<script>a": "", "a<br>b": "a b",
              "<nav>menu</nav>": "", "<article>" + "<div>" * 3000 + "deep": "deep",
