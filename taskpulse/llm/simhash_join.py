@@ -11,9 +11,9 @@ group is a connected component of links.
 3. Every fingerprint is first compared with one that shares a whole segment,
    which joins most of each group of near copies.
 4. Each segment is then indexed once for each of its bits, with that bit left
-   out.  Fingerprints that link share such a variant.  They are compared only
-   where step 3 left them in different groups, and never all with all inside
-   the group that fills a variant.
+   out.  Fingerprints that link share such a variant and meet in one task, which
+   compares only those that aren't known to be connected.  A variant that very
+   many share is dealt out: its largest group in parts, all others to each.
 
 Texts without words, and NULL texts, have the fingerprint zero and link like
 any other.  Rows without an id get the smallest id of their group, which is
@@ -22,6 +22,8 @@ NULL where no row of it has one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -36,6 +38,9 @@ WIDTH = 64
 SEED = 42
 #: Shingles whose bits are counted at a time.
 SHINGLES_AT_ONCE = 1 << 14
+#: Fingerprints with one variant that a task compares, and those from which on each is compared with all at once.
+PART_ROWS = 1 << 20
+LONG_RUN = 32
 
 
 def fingerprint(text: bytes | None, size: int = 4) -> int:
@@ -86,9 +91,9 @@ def segment_keys(bits: int) -> Column:
     return F.array(*(_kept(_bits(s.start, s.stop)) for s in segments(bits)))
 
 
-def variant_keys(bits: int) -> Column:
+def variant_keys(bits: int, among: list[range] | None = None) -> Column:
     """One key for each bit of each segment, which leaves this bit out."""
-    return F.array(*(_kept(_bits(s.start, s.stop) ^ (1 << k)) for s in segments(bits) for k in s))
+    return F.array(*(_kept(_bits(s.start, s.stop) ^ (1 << k)) for s in among or segments(bits) for k in s))
 
 
 def _near(a: str, b: str, bits: int) -> Column:
@@ -96,27 +101,96 @@ def _near(a: str, b: str, bits: int) -> Column:
 
 
 def first_links(prints: DataFrame, bits: int) -> DataFrame:
-    """Links of (node, print) rows with the smallest node that shares a segment: (a, b)."""
-    dealt = prints.select("node", "print", F.explode(segment_keys(bits)).alias("key"))
-    first = dealt.groupBy("key").agg(F.min("node").alias("first"), F.min_by("print", "node").alias("first_print"))
-    return (dealt.join(first, "key").where((F.col("node") != F.col("first")) & _near("print", "first_print", bits))
-            .select(F.col("node").alias("a"), F.col("first").alias("b")))
+    """Links of (id, print) rows with the print of the smallest id that shares a segment: (a, b)."""
+    dealt = prints.select("id", "print", F.explode(segment_keys(bits)).alias("key"))
+    first = dealt.groupBy("key").agg(F.min_by("print", "id").alias("first"))
+    return dealt.join(first, "key").where((F.col("print") != F.col("first")) & _near("print", "first", bits)).select(
+        F.col("print").alias("a"), F.col("first").alias("b"))
+
+
+def crowded_keys(grouped: DataFrame, bits: int, part_rows: int) -> DataFrame:
+    """(key, parts, largest) of the variants that so many fingerprints share that they are dealt out in parts.
+
+    A variant joins two values of its segment, so one of them is crowded too.
+    There are few of those, and they are found by counting segments only.
+    """
+    crowds = []
+    for place, segment in enumerate(segments(bits)):
+        rows = grouped.withColumn("segment", segment_keys(bits)[place])
+        crowd = rows.groupBy("segment").count().where(F.col("count") > part_rows / 2).select("segment")
+        crowds.append(rows.join(crowd, "segment", "left_semi").withColumn("key", F.explode(variant_keys(bits, [segment]))))
+    rows = reduce(DataFrame.union, crowds)
+    return rows.groupBy("key").agg(F.ceil(2 * F.count("*") / part_rows).cast("int").alias("parts"),
+                                   F.max_by("group", "size").alias("largest"))
+
 
+def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after joining ``a`` with ``b``; each label is the smallest number of its component."""
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
 
-def links_between(grouped: DataFrame, bits: int) -> DataFrame:
-    """Links between different groups of (group, size, print) rows: (a, b).
 
-    Of the groups that share a variant, the largest one's rows are not
-    compared with each other.
+def linked_groups(key: np.ndarray, group: np.ndarray, prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all groups which have near fingerprints under one key; keys are sorted.
+
+    Rows that are known to be connected are not compared any more.
     """
-    dealt = grouped.select("group", "size", "print", F.explode(variant_keys(bits)).alias("key"))
-    mixed = dealt.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                     F.max_by("group", "size").alias("largest")).where("low < high")
-    met = dealt.join(mixed.select("key", "largest"), "key").select("key", "group", "print", "largest")
-    others = met.where("group != largest").select("key", F.col("group").alias("other"), F.col("print").alias("other_print"))
-    return (met.join(others, "key")
-            .where(((F.col("group") == F.col("largest")) | (F.col("group") < F.col("other"))) & _near("print", "other_print", bits))
-            .select(F.col("group").alias("a"), F.col("other").alias("b")).distinct())
+    names, code = np.unique(group, return_inverse=True)
+    label = np.arange(names.size)
+
+    def compare(i: np.ndarray, j: np.ndarray) -> None:
+        nonlocal label
+        near = (label[code[i]] != label[code[j]]) & (np.bitwise_count((prints[i] ^ prints[j]).view(np.uint64)) <= bits)
+        if near.any():
+            i, j = np.broadcast_arrays(i, j)
+            label = _merge(label, code[i[near]], code[j[near]])
+
+    start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    length = np.diff(start, append=key.size)
+    for first, size in zip(start[length > LONG_RUN], length[length > LONG_RUN]):
+        rows = np.arange(first, first + size)
+        largest = np.bincount(label[code[rows]]).argmax()
+        for k in rows[label[code[rows]] != largest]:
+            compare(np.array([k]), rows[label[code[rows]] != label[code[k]]])
+    end = np.repeat(start + length, length)
+    i = np.flatnonzero(np.repeat(length <= LONG_RUN, length))
+    for step in range(1, LONG_RUN):
+        i = i[i + step < end[i]]
+        compare(i, i + step)
+    other = np.flatnonzero(label != np.arange(names.size))
+    return names[other], names[label[other]]
+
+
+def links_between(grouped: DataFrame, bits: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """Links that connect different groups of (group, size, print) rows: (a, b)."""
+    spark = grouped.sparkSession
+    path = new_location(spark, "crowded-variants")
+    crowded_keys(grouped, bits, part_rows).write.parquet(path)
+    # Of a crowded key's largest group, each part gets some rows; it gets all others.
+    own = F.array(F.pmod(F.xxhash64("print"), F.col("parts")).cast("int"))
+    part = (F.when(F.col("parts").isNull(), F.array(F.lit(0))).when(F.col("group") == F.col("largest"), own)
+            .otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = grouped.select("group", "print", F.explode(variant_keys(bits)).alias("key"))
+    dealt = dealt.join(spark.read.parquet(path), "key", "left").select("key", "group", "print", F.explode(part).alias("part"))
+    dealt = dealt.select(F.xxhash64("key", "part").alias("key"), "group", "print").repartition("key").sortWithinPartitions("key")
+
+    def run(batches):
+        held = [np.empty(0, np.int64)] * 3
+        for batch in batches:
+            held = [np.append(h, c.to_numpy()) for h, c in zip(held, batch.columns)]
+            done = np.searchsorted(held[0], held[0][-1])
+            yield links([h[:done] for h in held])
+            held = [h[done:] for h in held]
+        yield links(held)
+
+    def links(rows):
+        a, b = linked_groups(*rows, bits) if rows[0].size else (rows[0], rows[0])
+        return pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return dealt.mapInArrow(run, "a long, b long")
 
 
 def _labelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -133,10 +207,10 @@ def near_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     fingerprints(texts, size).write.parquet(path)
     rows = spark.read.parquet(path)
-    # A fingerprint stands for itself in the links; ids come back at the end, as they may be missing.
-    prints = rows.groupBy("print").agg(F.min("id").alias("id")).withColumn("node", F.col("print")).checkpoint()
+    # A group is named after one of its fingerprints; ids come back at the end, as they may be missing.
+    prints = rows.groupBy("print").agg(F.min("id").alias("id")).checkpoint()
     near = connected_components(first_links(prints, bits), "a", "b")
-    grouped = _labelled(prints, "node", near).withColumnRenamed("node", "group").checkpoint()
+    grouped = _labelled(prints.withColumn("group", F.col("print")), "group", near).checkpoint()
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
     between = connected_components(links_between(grouped.join(sizes, "group"), bits), "a", "b")
     final = _labelled(grouped, "group", between)

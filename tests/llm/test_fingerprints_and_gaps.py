@@ -48,8 +48,8 @@ def test_fingerprint_groups_equal_all_pairs(spark):
     assert len(set(group.values())) < len(set(prints.values())) < len(docs)
 
 
-@pytest.mark.parametrize("bits", [1, 4, 7])
-def test_links_of_planted_fingerprints(spark, monkeypatch, bits):
+@pytest.mark.parametrize("bits, part_rows", [(1, 1 << 20), (4, 1 << 20), (4, 16), (7, 40)])
+def test_links_of_planted_fingerprints(spark, monkeypatch, bits, part_rows):
     rng = random.Random(bits)
     centres = [rng.getrandbits(64) for _ in range(12)]
     prints = {}
@@ -58,6 +58,8 @@ def test_links_of_planted_fingerprints(spark, monkeypatch, bits):
         for place in rng.sample(range(64), rng.randint(0, 9)):
             prints[k] ^= 1 << place
     frame = spark.createDataFrame([(k, str(p)) for k, p in prints.items()], "doc_id long, text string")
+    between = simhash_join.links_between
+    monkeypatch.setattr(simhash_join, "links_between", lambda grouped, bits: between(grouped, bits, part_rows))
     # The texts here are the fingerprints themselves.
     monkeypatch.setattr(simhash_join, "fingerprints", lambda texts, size: texts.select(
         "id", F.expr("cast(cast(text AS decimal(20)) - if(cast(text AS decimal(20)) >= 9223372036854775808, "
