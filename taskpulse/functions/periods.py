@@ -31,6 +31,12 @@ def period_label(year="year", quarter="quarter") -> Column:
     return F.concat(year_text, F.lit("_"), quarter_label(quarter))
 
 
+def seconds_since_1970(ts) -> Column:
+    """A zoneless time as a number that grows with it in every session time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (_col(ts) - epoch).cast("interval second").cast("decimal(20,6)")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from one zoneless time to another, the same in every session time zone."""
     return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(20,6)")

@@ -123,6 +123,23 @@ def apply_changes(tasks: DataFrame, changes: DataFrame, chunk_unit: str = "day")
     return untouched.unionByName(touched_rows)
 
 
+def fill_done_dates(tasks: DataFrame, changes: DataFrame, stages: DataFrame, export_time) -> DataFrame:
+    """Tasks whose missing completion date is taken from the log, with ``repair`` telling what was done.
+
+    Only closed tasks without a date are looked up: ``filled``, or
+    ``unresolved`` if the log up to the export has no date either.  All others
+    keep theirs (``none``).  Every row's period follows from its dates.
+    """
+    lacking = tasks.where("done_date IS NULL").join(closed_stages(stages), "stage_id", "left_semi").select("task_id")
+    log = changes_until(changes.join(lacking, "task_id", "left_semi"), export_time)
+    found = Replay(with_closed(log, stages)).final_state().select("task_id", F.col("done_date").alias("found"))
+    looked_up = lacking.join(found, "task_id", "left").select(
+        "task_id", "found", F.when(F.col("found").isNull(), "unresolved").otherwise("filled").alias("repair"))
+    repaired = tasks.join(looked_up, "task_id", "left").withColumns(
+        {"done_date": F.coalesce("done_date", "found"), "repair": F.coalesce("repair", F.lit("none"))})
+    return with_periods(repaired).select(*TASK_COLUMNS, "repair")
+
+
 def state_as_tasks(state: DataFrame) -> DataFrame:
     """Replayed task states shaped as task rows, ``create_time`` as ``create_date``."""
     return state.select("task_id", "project_id", "stage_id", F.lit(None).cast("string").alias("task_name"),

@@ -63,12 +63,12 @@ def with_closed(changes: DataFrame, stages: DataFrame, closed_ids: DataFrame | N
               .drop("_closed")
 
 
-def stage_version_intervals(versions: DataFrame) -> DataFrame:
-    """Each stage version's validity interval; the earliest also covers all earlier time."""
+def stage_version_intervals(versions: DataFrame, *columns: str) -> DataFrame:
+    """Each stage version's validity interval, with ``columns`` (or ``is_closed``); the earliest also covers all earlier time."""
     v = versions.dropDuplicates(["stage_id", "valid_from"])
     w = Window.partitionBy("stage_id").orderBy("valid_from")
     return v.select(
-        "stage_id", "is_closed",
+        "stage_id", *(columns or ["is_closed"]),
         F.when(F.row_number().over(w) == 1, F.lit(None)).otherwise(F.col("valid_from")).alias("_from"),
         F.lead("valid_from").over(w).alias("_to"))
 
@@ -103,7 +103,7 @@ def seeds_from_tasks(tasks: DataFrame) -> DataFrame:
         F.col("create_date").alias("create_time"))
 
 
-def _transitions(ch: DataFrame, chunk_unit: str) -> DataFrame:
+def transitions(ch: DataFrame, chunk_unit: str = "day") -> DataFrame:
     """Per change: which fields it sets and to what, and its effect on ``done_date``."""
     is_reset_all = F.col("op").isin("create", "seed")
     is_create = F.col("op") == "create"
@@ -120,7 +120,7 @@ def _transitions(ch: DataFrame, chunk_unit: str) -> DataFrame:
     chunk = F.when(F.col("op") == "seed", F.col("changed_at")) \
              .otherwise(F.date_trunc(chunk_unit, F.col("changed_at")).cast("timestamp_ntz"))
     return ch.select(
-        "task_id", "change_id", "changed_at", "op", "sets_stage",
+        "task_id", "change_id", "changed_at", *(c for c in ("loaded_at", "batch") if c in ch.columns), "op", "sets_stage",
         chunk.alias("chunk"),
         (is_reset_all | sets_stage).alias("stage_id_ev"),
         F.when(sets_stage, F.col("stage_id")).alias("stage_id_val"),
@@ -203,7 +203,7 @@ class Replay:
         ``day``, ``month``...) that bounds how many of one task's changes are
         ordered together.
         """
-        self._scanned = _scan_chunks(_transitions(changes, chunk_unit))
+        self._scanned = _scan_chunks(transitions(changes, chunk_unit))
         self._prefixes = _chunk_prefixes(self._scanned)
 
     def history(self, include_seeds: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -549,6 +548,33 @@ TASK_PERIODS_SQL = f"SELECT task_id, x_year, x_quarter FROM ({_PERIODS_OF_TASKS}
 STORED_PERIODS_SQL = _PERIODS_OF_TASKS
 
 
+def done_date_backfill(spark: SparkSession, location: str, export_time=EXPORT_TIME, table: str | None = None) -> DataFrame:
+    """The snapshot with missing completion dates of closed tasks taken from the change log.
+
+    Written as a new version under ``table`` (a new folder if not given), with
+    the tasks that the log has no date for in a table of their own beside it.
+    """
+    t = load_tables(spark, location)
+    version = f"{(table or new_location(spark, 'repaired_tasks')).rstrip('/')}/{time.time_ns()}"
+    repaired = lifecycle.fill_done_dates(t.tasks, t.task_changes, t.stages, export_time)
+    path = write_table(repaired, f"{version}/tasks")
+    repaired = spark.read.schema(repaired.schema).parquet(path)
+    write_table(repaired.where("repair = 'unresolved'"), f"{version}/unresolved")
+    return repaired
+
+
+DONE_DATE_BACKFILL_SQL = f"""
+WITH found AS (SELECT task_id, done_date FROM ({_final_sql(replay_sql(where='d.changed_at <= ' + _E))})),
+repaired AS (
+  SELECT t.* EXCLUDE (done_date, x_year, x_quarter), COALESCE(t.done_date, CASE WHEN s.is_closed THEN f.done_date END) AS done_date,
+         CASE WHEN t.done_date IS NOT NULL OR s.is_closed IS NOT TRUE THEN 'none'
+              WHEN f.done_date IS NULL THEN 'unresolved' ELSE 'filled' END AS repair
+  FROM tasks t LEFT JOIN stages s ON s.stage_id = t.stage_id LEFT JOIN found f ON f.task_id = t.task_id)
+SELECT *, CAST(year(COALESCE(done_date, create_date)) AS INTEGER) AS x_year,
+       CAST(quarter(COALESCE(done_date, create_date)) AS VARCHAR) AS x_quarter FROM repaired
+"""
+
+
 def task_apply_in_batches(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> DataFrame:
     """Apply post-export changes month by month, each month with the stage versions of its start.
 
@@ -573,32 +599,17 @@ def task_apply_in_batches(spark: SparkSession, location: str, export_time=EXPORT
 
 
 def task_incremental_merge(spark: SparkSession, location: str, export_time=EXPORT_TIME,
-                           parallel_days: int = 8) -> DataFrame:
+                           store: str | None = None) -> DataFrame:
     """Merge each arrival day's post-export changes into the task table by upsert.
 
-    The post-export feed is staged once, partitioned by arrival date; it is
-    the log that lets a task's changes be re-applied when a late one lands.
-    Day ``d`` upserts the tasks it touches, each replayed from its snapshot row
-    through every change that arrived by ``d`` in ``(changed_at, change_id)``
-    order, a redelivered change counting once.  A day's upsert depends only on
-    the staged log, so up to ``parallel_days`` days run as concurrent Spark
-    jobs; reads resolve each task to its latest day, which is the date order
-    of the merges.  Returns the task table after the last day.
+    A day's upsert writes what its changes do to each task, as a batch of its
+    own and without reading earlier days; late and repeated changes fall into
+    place when the table is read.  The days of this backlog are written in one
+    pass; later ones can be added to the folder ``store`` one by one (see
+    :class:`TaskStateStore`).  Returns the task table after the last day.
     """
     t = load_tables(spark, location)
-    staged_path = write_table(
-        t.task_changes.where(F.col("changed_at") > F.lit(export_time))
-        .withColumn("load_date", F.to_date("loaded_at")),
-        new_location(spark, "changes_by_arrival"), partition_by=["load_date"])
-    staged = spark.read.parquet(staged_path)
-    days = [r["load_date"] for r in staged.select("load_date").distinct().orderBy("load_date").collect()]
-    store = TaskStateStore(spark, new_location(spark, "task_merge"), t.stages, snapshot=t.tasks)
-
-    def merge_day(day) -> None:
-        today = staged.where(F.col("load_date") == F.lit(day)).select("task_id").distinct()
-        logged = staged.where(F.col("load_date") <= F.lit(day)).drop("load_date")
-        store.upsert(int(day.strftime("%Y%m%d")), today, logged)
-
-    with ThreadPoolExecutor(max_workers=parallel_days) as pool:
-        list(pool.map(merge_day, days))
-    return store.task_table()
+    merged = TaskStateStore(spark, store or new_location(spark, "task_merge"), t.stages, snapshot=t.tasks)
+    day = F.date_format("loaded_at", "yyyyMMdd").cast("long")
+    merged.add_backlog(t.task_changes.where(F.col("changed_at") > F.lit(export_time)).withColumn("batch", day))
+    return merged.task_table()

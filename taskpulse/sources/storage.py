@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +32,9 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> str:
+    """Write a table; with ``partition_by``, about one file per partition, or several for a large one."""
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -39,9 +39,10 @@ def feed_glob(location: str, name: str = "task_changes") -> str:
     return f"{table_path(location, name)}*"
 
 
-def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of change-feed Parquet files as a stream, schema declared up front."""
-    reader = spark.readStream.schema(schemas.TASK_CHANGES)
+def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       name: str = "task_changes") -> DataFrame:
+    """Read a folder of a change log's Parquet files as a stream, schema declared up front."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

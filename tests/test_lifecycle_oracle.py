@@ -7,7 +7,7 @@ the odd tables, which hold NULLs, redeliveries and repeated keys.
 
 import pytest
 
-from taskpulse.plans import audit_jobs, lifecycle_jobs as L
+from taskpulse.plans import audit_jobs, lifecycle_jobs as L, workload_jobs
 from tests.conftest import assert_same_rows, duck_for, oracle
 
 CASES = [
@@ -31,6 +31,10 @@ CASES = [
     (L, "late_change_report", L.LATE_CHANGE_REPORT_SQL),
     (L, "assignee_history", L.ASSIGNEE_HISTORY_SQL),
     (L, "stage_month_end", L.STAGE_MONTH_END_SQL),
+    (L, "done_date_backfill", L.DONE_DATE_BACKFILL_SQL),
+    (L, "task_incremental_merge", L.TASK_INCREMENTAL_MERGE_SQL),
+    (workload_jobs, "completion_credit", workload_jobs.COMPLETION_CREDIT_SQL),
+    (workload_jobs, "kpi_trend", workload_jobs.KPI_TREND_SQL),
     (audit_jobs, "period_override_audit", audit_jobs.PERIOD_OVERRIDE_AUDIT_SQL),
     (audit_jobs, "missing_done_date_audit", audit_jobs.MISSING_DONE_DATE_AUDIT_SQL),
     (audit_jobs, "reference_integrity_audit", audit_jobs.REFERENCE_INTEGRITY_AUDIT_SQL),
@@ -55,7 +59,6 @@ def test_matches_reference_sql(spark, sf_small, odd_dir, which, module, name, sq
 
 SLOW_CASES = [
     ("task_apply_in_batches", L.TASK_APPLY_IN_BATCHES_SQL),
-    ("task_incremental_merge", L.TASK_INCREMENTAL_MERGE_SQL),
 ]
 
 
@@ -65,10 +68,13 @@ def test_batched_application_matches_reference_sql(spark, sf_tiny, name, sql):
     assert_same_rows(df, oracle(_duck(sf_tiny), sql, df.columns))
 
 
-def test_stream_results_match_reference_sql(spark, sf_tiny):
+@pytest.mark.parametrize("which", ["sample", "odd"])
+def test_stream_results_match_reference_sql(spark, sf_tiny, odd_dir, which):
     from taskpulse.plans import stream_jobs as S
     for name, sql in [("task_lifecycle_stream", S.TASK_LIFECYCLE_STREAM_SQL),
                       ("completion_events_stream", S.COMPLETION_EVENTS_STREAM_SQL),
-                      ("kpi_live_stream", S.KPI_LIVE_STREAM_SQL)]:
-        df = getattr(S, name)(spark, sf_tiny)
-        assert_same_rows(df, oracle(_duck(sf_tiny), sql, df.columns))
+                      ("kpi_live_stream", S.KPI_LIVE_STREAM_SQL),
+                      ("worklist_stream", S.WORKLIST_STREAM_SQL)]:
+        location = sf_tiny if which == "sample" else odd_dir
+        df = getattr(S, name)(spark, location)
+        assert_same_rows(df, oracle(_duck(location), sql, df.columns))
