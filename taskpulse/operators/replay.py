@@ -46,6 +46,17 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("change_id").agg(first).select("change_id", "_r.*")
 
 
+def dedupe_by_day(changes: DataFrame, chunk_unit: str = "day") -> DataFrame:
+    """Like :func:`dedupe_changes`, but leaves each task's changes of one ``chunk`` together, as the replay needs them.
+
+    All deliveries of a change share its task and time, so one shuffle serves both.
+    """
+    dealt = changes.withColumn("chunk", F.date_trunc(chunk_unit, "changed_at").cast("timestamp_ntz")).repartition("task_id", "chunk")
+    keys = ["change_id", "task_id", "chunk"]
+    rest = [c for c in changes.columns if c not in ("change_id", "task_id", "loaded_at")]
+    return dealt.groupBy(*keys).agg(F.min(F.struct("loaded_at", *rest)).alias("_r")).select(*keys, "_r.*")
+
+
 def closed_stage_ids(stages: DataFrame) -> DataFrame:
     """Ids of stages that close a task."""
     return closed_stages(stages).withColumn("_closed", F.lit(True))
@@ -117,8 +128,9 @@ def transitions(ch: DataFrame, chunk_unit: str = "day") -> DataFrame:
                 .when(F.col("op") == "seed", F.col("done_date"))
                 .when(~sets_stage, F.col("done_date"))
                 .when(closed, F.coalesce(F.col("done_date"), F.col("changed_at"))))
-    chunk = F.when(F.col("op") == "seed", F.col("changed_at")) \
-             .otherwise(F.date_trunc(chunk_unit, F.col("changed_at")).cast("timestamp_ntz"))
+    chunk = F.col("chunk") if "chunk" in ch.columns else (
+        F.when(F.col("op") == "seed", F.col("changed_at"))
+        .otherwise(F.date_trunc(chunk_unit, F.col("changed_at")).cast("timestamp_ntz")))
     return ch.select(
         "task_id", "change_id", "changed_at", *(c for c in ("loaded_at", "batch") if c in ch.columns), "op", "sets_stage",
         chunk.alias("chunk"),
@@ -247,4 +259,4 @@ class Replay:
 
 def replay_log(changes: DataFrame, stages: DataFrame, chunk_unit: str = "day") -> Replay:
     """De-duplicate a raw change log, flag closed stages and replay it."""
-    return Replay(with_closed(dedupe_changes(changes), stages), chunk_unit)
+    return Replay(with_closed(dedupe_by_day(changes, chunk_unit), stages), chunk_unit)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taskpulse.functions import metrics
 from taskpulse.operators import facts as facts_ops, kpi as kpi_ops, stages as stage_ops
 from taskpulse.plans.kpi_reports import STAGE_CLASSIFY_SQL, TASK_FACTS_SQL, TASK_KPI_SQL, build_kpi
 from taskpulse.sources import load_tables
@@ -84,10 +85,8 @@ def task_assignee_join(spark: SparkSession, location: str) -> DataFrame:
 def kpi_labels(spark: SparkSession, location: str) -> DataFrame:
     """KPI rows with user and project names and the quarter label, percentage unrounded."""
     t = load_tables(spark, location)
-    listed = kpi_ops.kpi_list(build_kpi(spark, location), t.users, t.projects).drop("done_pct")
-    kpi = build_kpi(spark, location).select(*kpi_ops.KPI_KEYS, "done_pct")
-    on = [listed[k].eqNullSafe(kpi[k]) for k in kpi_ops.KPI_KEYS]
-    return listed.join(kpi, on).select(*[listed[c] for c in listed.columns], kpi["done_pct"])
+    listed = kpi_ops.kpi_list(build_kpi(spark, location), t.users, t.projects)
+    return listed.withColumn("done_pct", metrics.done_pct())
 
 
 def done_pct(spark: SparkSession, location: str) -> DataFrame:

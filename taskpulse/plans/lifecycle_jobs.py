@@ -17,7 +17,7 @@ from taskpulse.operators.replay import Replay, dedupe_changes, replay_log, with_
 from taskpulse.plans.kpi_reports import kpi_sql
 from taskpulse.operators.incremental import TaskStateStore
 from taskpulse.schemas import KPI_KEYS
-from taskpulse.sources import load_tables, new_location, read_written, write_table
+from taskpulse.sources import latest_complete, load_tables, new_location, read_written, write_once, write_table
 
 # The instant the task snapshot was exported.
 EXPORT_TIME = dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -57,14 +57,13 @@ def _append_tasks(rows: DataFrame, table: str, batch_id: str) -> DataFrame:
     """Append new tasks to a task table as its ``batch=<batch_id>`` partition; return that batch.
 
     A batch that the table already has is left as it is, so running it again
-    adds nothing.
+    adds nothing; one that an interrupted run left unfinished is replaced.
     """
     path = f"{table.rstrip('/')}/batch={batch_id}"
     complete = {f.name: F.lit(None).cast(f.dataType) for f in schemas.TASKS if f.name not in rows.columns}
     rows = rows.withColumns(complete) if complete else rows
     extra = [c for c in rows.columns if c not in schemas.TASKS.fieldNames()]
-    rows.select(*schemas.TASKS.fieldNames(), *extra).write.mode("ignore").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return write_once(rows.select(*schemas.TASKS.fieldNames(), *extra), path)
 
 
 def task_create(spark: SparkSession, location: str, table: str | None = None, batch_id: str = "creates") -> DataFrame:
@@ -86,7 +85,7 @@ def task_copy(spark: SparkSession, location: str, table: str | None = None, batc
             "create_date", "done_date", "x_year", "x_quarter"]
     table = table or new_location(spark, "copied_tasks")
     orphans = lifecycle.orphan_copies(t.task_copies, t.tasks)
-    orphans.write.mode("ignore").parquet(f"{table.rstrip('/')}-orphans/batch={batch_id}")
+    write_once(orphans, f"{table.rstrip('/')}-orphans/batch={batch_id}")
     return _append_tasks(rows.select(*cols), table, batch_id).select(*cols)
 
 
@@ -165,18 +164,25 @@ def kpi_merge_refresh(spark: SparkSession, location: str, export_time=EXPORT_TIM
                       store: str | None = None) -> DataFrame:
     """Refresh a stored KPI table by writing only the cells the changes affect.
 
-    The folder ``store`` (a new one if not given) keeps the snapshot's KPI,
-    written once, and for each refresh the count changes of all cells since.
-    Readers take the snapshot and the last of these, so refreshing again for
-    the same changes gives the same table, and earlier results stay readable.
+    The folder ``store`` (a new one if not given) keeps, for each export of the
+    tasks, the snapshot's KPI, written once, and for each refresh the count
+    changes of all cells since.  Refreshing again for the same changes gives the
+    same table, and earlier results stay readable.
     """
     t = load_tables(spark, location)
     before, delta = _cell_delta(t, export_time)
     store = (store or new_location(spark, "kpi_store")).rstrip("/")
-    before.write.mode("ignore").parquet(f"{store}/snapshot")
-    changed = write_table(delta, f"{store}/changes/{time.time_ns()}")
-    return kpi_ops.apply_count_delta(read_written(spark, f"{store}/snapshot", schemas.KPI),
-                                     spark.read.schema(delta.schema).parquet(changed))
+    export = f"{store}/{export_time:%Y%m%dT%H%M%S}"
+    write_once(before, f"{export}/snapshot")
+    write_table(delta, f"{export}/changes/{time.time_ns()}")
+    return stored_kpi(spark, store)
+
+
+def stored_kpi(spark: SparkSession, store: str) -> DataFrame:
+    """The KPI as of the last refresh of a store: the latest export's snapshot with the changes since."""
+    export = latest_complete(spark, store.rstrip("/"), "snapshot")
+    changes = spark.read.parquet(latest_complete(spark, f"{export}/changes"))
+    return kpi_ops.apply_count_delta(read_written(spark, f"{export}/snapshot", schemas.KPI), changes)
 
 
 def snapshot_log_reconcile(spark: SparkSession, location: str, export_time=EXPORT_TIME) -> DataFrame:

@@ -1,5 +1,6 @@
 """Published tables keep their earlier versions, appends add up, and streams resume."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -79,3 +80,24 @@ def test_rows_open_by_number_and_metric(spark, sf_tiny):
     tasks = drilldowns.kpi_row_tasks(spark, sf_tiny, [kpi.row_id], "done").collect()
     assert len(tasks) == kpi.done_count and {t.status for t in tasks} == {"done"}
     assert drilldowns.kpi_row_tasks(spark, sf_tiny, [0]).count() == 0
+
+
+def test_half_written_batch_is_replaced(spark, sf_tiny, tmp_path):
+    """An interrupted write leaves a folder without Spark's end marker."""
+    table = str(tmp_path / "tasks")
+    want = sorted(map(tuple, lifecycle_jobs.task_create(spark, sf_tiny, table).collect()), key=repr)
+    os.remove(f"{table}/batch=creates/_SUCCESS")
+    for name in os.listdir(f"{table}/batch=creates"):
+        if name.endswith(".parquet"):
+            os.remove(f"{table}/batch=creates/{name}")
+    again = lifecycle_jobs.task_create(spark, sf_tiny, table)
+    assert sorted(map(tuple, again.collect()), key=repr) == want
+
+
+def test_stored_kpi_follows_a_newer_export(spark, sf_tiny, tmp_path):
+    store = str(tmp_path / "kpi")
+    for export_time in (dt.datetime(2025, 7, 1), dt.datetime(2025, 10, 1), dt.datetime(2025, 10, 1)):
+        found = lifecycle_jobs.kpi_merge_refresh(spark, sf_tiny, export_time, store)
+        want = sorted(map(tuple, lifecycle_jobs.kpi_after_changes(spark, sf_tiny, export_time).collect()), key=repr)
+        assert sorted(map(tuple, found.collect()), key=repr) == want
+        assert sorted(map(tuple, lifecycle_jobs.stored_kpi(spark, store).collect()), key=repr) == want
