@@ -3,7 +3,10 @@
 import os
 import random
 
+import numpy as np
+import pytest
 import sentencepiece
+import xxhash
 from tokenizers import Tokenizer
 
 from taskpulse.llm import article_text, license_rules, piece_encoding, token_counts
@@ -118,18 +121,30 @@ def test_every_place_and_row_is_cut_on_its_own(spark):
         assert {r.doc_id: r.pieces for r in again} == {r.doc_id: r.pieces for r in encoded}
 
 
-def test_kept_words_are_cut_like_new_ones():
-    words = piece_encoding.words(piece_encoding.default_model())
-    text = "▁several▁segmentations▁of▁regularised▁texts" * 300
-    skips = piece_encoding.Skips(4, 0.2)
-    cut = [k for word in piece_encoding.WORDS.findall(text) for k in words.pieces(word, skips)]
-    assert words.encode(text, piece_encoding.Skips(4, 0.2)) == cut
-
-
-def test_long_words_merge_like_short_ones():
-    words = piece_encoding.words(piece_encoding.default_model())
+def plain_merges(table, word, key, dropout):
+    """One candidate after another on a plain list of strings."""
+    parts, dead, turn = list(word), set(), 0
+    while True:
+        agenda = [(table.order[table.ids[a + b]], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in table.ids and at not in dead]
+        if not agenda:
+            return parts
+        _, at = min(agenda)
+        if piece_encoding.skipped(key, turn, dropout):
+            dead.add(at)
+        else:
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            dead = {d if d < at else d - 1 for d in dead if d not in (at - 1, at, at + 1)}
+        turn += 1
+
+
+@pytest.mark.parametrize("longest", [piece_encoding.LONG_WORD, 0])
+def test_words_merge_like_plain_lists(monkeypatch, longest):
+    """Both ways of merging, in arrays and with a heap, make the same draws."""
+    monkeypatch.setattr(piece_encoding, "LONG_WORD", longest)
+    table = piece_encoding.vocabulary(piece_encoding.default_model())
     random.seed(6)
-    for seed in range(2000):
-        word = "".join(random.choices("▁aabthetionring.1é🦊", k=random.randint(1, 30)))
-        cut = words.merged(word, piece_encoding.Skips(seed, 0.2))
-        assert cut == words.merged_long(word, piece_encoding.Skips(seed, 0.2))
+    texts = ["".join(random.choices("aabthetionring.1é", k=random.randint(1, 30))) for _ in range(1500)]
+    found = piece_encoding.encode_many(texts, [0] * len(texts), piece_encoding.default_model(), 3, 0.2)
+    for text, pieces in zip(texts, found.to_pylist()):
+        key = piece_encoding.mix(np.array([xxhash.xxh3_64_intdigest(f"0 {text}".encode(), 3)], np.uint64))
+        assert pieces == [table.ids[p] for p in plain_merges(table, piece_encoding.SPACE + text, key, 0.2)]
