@@ -171,8 +171,9 @@ def near_pairs(words: DataFrame) -> DataFrame:
     # Several filters may let the same wrong word through, but also the same right one.
     found = found.distinct() if parts > 1 else found
     pairs = found.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    pairs = pairs.select("word", "n", "near", "near_n")
-    return pairs.union(pairs.select("near", "near_n", "word", "n"))
+    both = F.array(F.struct("word", "n", "near", "near_n"),
+                   F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.explode(both).alias("pair")).select("pair.*")
 
 
 def _last_forms(forms: DataFrame, longest: int) -> DataFrame:
