@@ -13,6 +13,7 @@ detections.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,6 +24,11 @@ from taskpulse.sources.tables import table_path
 SIGNATURES = Path(__file__).with_name("license_signatures.txt")
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Marks around matches, in texts whose words hold no control characters.
+FIRST, LAST = "\x01", "\x02"
+#: Words in a stretch of text within which matches are compared.
+STRETCH = 256
+
 #: Plain names whose every place is reported, and their labels.
 NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -47,30 +53,40 @@ def read_signatures(path: Path = SIGNATURES) -> list[Signature]:
     return rules + [Signature(label, name, name, 1 / len(groups)) for name, label in NAMES.items() if name not in known]
 
 
-def _n_words(text: Column) -> Column:
-    """Words in a piece of text in which each word follows a space."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def _places(text: Column, rules: Column) -> Column:
+    """Where rules match, as an array of (order, label, strength, name, first, end) in words.
+
+    Matches are marked in the text by characters that no word has, so each rule takes one pass.
+    """
+    marked = F.transform(rules, lambda rule: F.struct(
+        rule.alias("rule"), F.regexp_replace(text, rule["pattern"], F.lit(f" {FIRST}$1{LAST}")).alias("text")))
+    marked = F.filter(marked, lambda m: F.contains(m["text"], F.lit(FIRST)))
+
+    def located(rule: Column, words: Column) -> Column:
+        def places(mark: Callable[[Column], Column]) -> Column:
+            return F.filter(F.transform(words, lambda word, i: F.when(mark(word), i)), lambda i: i.isNotNull())
+
+        spans = F.arrays_zip(places(lambda w: F.startswith(w, F.lit(FIRST))).alias("first"),
+                             places(lambda w: F.endswith(w, F.lit(LAST))).alias("last"))
+        return F.transform(spans, lambda s: F.struct(
+            rule["order"].alias("order"), rule["label"].alias("label"), rule["strength"].alias("strength"),
+            rule["name"].alias("name"), s["first"].alias("first"), (s["last"] + 1).alias("end")))
+
+    return F.flatten(F.flatten(F.transform(marked, lambda m: F.transform(
+        F.array(F.split(F.btrim(m["text"]), " ")), lambda words: located(m["rule"], words)))))
 
 
-def _places(text: Column, rule: Column) -> Column:
-    """Where a rule matches, as an array of (order, label, strength, name, first, end) in words."""
-    found = F.struct(F.transform(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), _n_words).alias("hits"),
-                     F.transform(F.split(text, rule["pattern"], -1), _n_words).alias("gaps"))
+def _uncontained(places: Column, n_words: Column) -> Column:
+    """Places that no earlier rule's place contains; each is compared with those in its own stretch of the text."""
+    stretches = F.when(F.size(places) > 0, F.sequence(F.lit(0), F.floor(n_words / STRETCH).cast("int")))
 
-    def located(parts: Column) -> Column:
-        steps = F.arrays_zip(parts["gaps"], parts["hits"])
-        steps = F.filter(steps, lambda s: s["hits"].isNotNull())
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<first:int,end:int>>").alias("spans"))
-        return F.aggregate(steps, start, lambda acc, s: F.struct(
-            (acc["end"] + s["gaps"] + s["hits"]).alias("end"),
-            F.array_append(acc["spans"], F.struct((acc["end"] + s["gaps"]).alias("first"),
-                                                  (acc["end"] + s["gaps"] + s["hits"]).alias("end"))).alias("spans")),
-            lambda acc: acc["spans"])
+    def kept(stretch: Column) -> Column:
+        near = F.filter(places, lambda p: (p["first"] < (stretch + 1) * STRETCH) & (p["end"] > stretch * STRETCH))
+        return F.flatten(F.transform(F.array(near), lambda near: F.filter(near, lambda p: (
+            p["first"] >= stretch * STRETCH) & ~F.exists(near, lambda q: (
+                (q["order"] < p["order"]) & (q["first"] <= p["first"]) & (q["end"] >= p["end"]))))))
 
-    spans = F.flatten(F.transform(F.array(found), located))
-    return F.transform(spans, lambda s: F.struct(rule["order"].alias("order"), rule["label"].alias("label"),
-                                                 rule["strength"].alias("strength"), rule["name"].alias("name"),
-                                                 s["first"].alias("first"), s["end"].alias("end")))
+    return F.sort_array(F.coalesce(F.flatten(F.transform(stretches, kept)), F.slice(places, 1, 0)))
 
 
 def find_licenses(docs: DataFrame, rules: list[Signature] | None = None, text_column: str = "text") -> DataFrame:
@@ -81,7 +97,7 @@ def find_licenses(docs: DataFrame, rules: list[Signature] | None = None, text_co
     """
     rules = rules or read_signatures()
     table = F.array(*[F.struct(F.lit(k).alias("order"), F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"),
-                               F.lit(f" (?:{r.pattern})(?= )").alias("pattern"), F.lit(r.strength).alias("strength"),
+                               F.lit(f" ({r.pattern})(?= )").alias("pattern"), F.lit(r.strength).alias("strength"),
                                F.lit(r.pattern in NAMES).alias("name")) for k, r in enumerate(rules)])
     needed = F.lit(f" (?:{'|'.join(sorted({r.keyword for r in rules}))})")
     words = docs.select(F.struct("*").alias("row"), F.array_remove(
@@ -91,10 +107,9 @@ def find_licenses(docs: DataFrame, rules: list[Signature] | None = None, text_co
     tried = text.withColumn("tried", F.when(F.rlike("text", needed), F.filter(
         table, lambda r: F.contains(F.col("text"), r["keyword"]))))
     places = tried.select("row", "n_words", F.coalesce(
-        F.flatten(F.transform("tried", lambda r: _places(F.col("text"), r))),
+        _places(F.col("text"), F.col("tried")),
         F.array().cast("array<struct<order:int,label:string,strength:double,name:boolean,first:int,end:int>>")).alias("places"))
-    return places.withColumn("licenses", F.filter("places", lambda p: ~F.exists("places", lambda q: (
-        (q["order"] < p["order"]) & (q["first"] <= p["first"]) & (q["end"] >= p["end"])))))
+    return places.withColumn("licenses", _uncontained(F.col("places"), F.col("n_words")))
 
 
 def _labels(detections: Column) -> Column:
