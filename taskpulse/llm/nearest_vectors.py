@@ -4,8 +4,13 @@ Vectors are dealt to shards of bounded size.  In a shard each tree is a sorted
 array of long bit strings, one bit for the side of a random plane on which a
 vector lies.  A query looks up its own string in every tree.  Starting from the
 longest common prefix it shortens the prefix in all trees at once, until enough
-different vectors match, or else takes the whole shard; these are compared exactly.  Every query meets every shard, in
-blocks, so recall doesn't depend on the number of vectors.
+different vectors match; these are compared exactly.  A query for which too few
+match, as in a shard of about 50 ``k`` vectors or fewer, is compared with the
+whole shard.  Every query meets every shard, in blocks, so recall doesn't depend
+on the number of vectors.
+
+Planes see directions only, but a long vector can have a large product at a wide
+angle.  So the longest vectors of a shard are candidates of every query.
 
 Vectors that are NULL, zero or of zero length, or hold a NULL or non-finite
 component, take no part.  Vectors of different lengths never meet.  Rows that
@@ -30,6 +35,8 @@ BITS = 24
 ENTRIES_SHARE = 0.6
 #: They must also hold so many of the shard's vectors, as a few copies of a vector match in every tree.
 VECTORS_SHARE = 0.3
+#: Share of a shard, longest vectors first, that every query is compared with.
+LONGEST_SHARE = 0.05
 SEED = 11
 
 
@@ -38,6 +45,7 @@ class Forest:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
+        self.longest = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")[:math.ceil(LONGEST_SHARE * len(vectors))]
         planes = np.random.default_rng(SEED).standard_normal((TREES, vectors.shape[1], BITS))
         self.planes = planes
         self.order, self.strings = [], []
@@ -68,10 +76,10 @@ class Forest:
                 found = np.zeros(n, bool)
                 for order, a, b in zip(self.order, low[:, at], high[:, at]):
                     found[order[a:b]] = True
-                positions = np.flatnonzero(found)
-                if len(positions) > different:  # one may be the query itself
+                if np.count_nonzero(found) > different:  # one may be the query itself
                     left[at] = False
-                    yield open_[at], positions
+                    found[self.longest] = True
+                    yield open_[at], np.flatnonzero(found)
             open_ = open_[left]
         for query in open_ if different < n else range(len(queries)):
             yield query, np.arange(n)
