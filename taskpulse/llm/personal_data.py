@@ -4,7 +4,7 @@ One Aho-Corasick pass over a text finds the places where personal data can be:
 at-signs, plus signs and digits, schemes of web addresses, and words such as
 "iban" or "token".  From such an anchor a parser that looks only at the
 surrounding characters finds where the address or number begins and ends, and
-checks it.
+checks it.  Words are found in capitals and small letters alike.
 
 A NULL or empty text has no spans.  Offsets count code points, ends exclusive.
 """
@@ -34,8 +34,8 @@ CUES = {
     "digit": tuple("0123456789"),
     "scheme": ("://",),
     "iban": ("iban",),
-    "account": ("account", "acct", "ssn", "social security", "passport", "tax id"),
-    "secret": ("password", "passwd", "token", "secret", "api_key", "apikey", "api key", "access_key"),
+    "account": ("account", "acct", "ssn", "social security", "passport", "tax id", "tax-id"),
+    "secret": ("password", "passwd", "token", "secret", "api_key", "apikey", "api key", "api-key", "access_key", "access key"),
 }
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -43,9 +43,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/@:]{1,64}(?::[^\s/@]{0,64})?(?=@)")
+LOGIN = re.compile(r"[^\s/@:]++(?::[^\s/@]*+)?(?=@)")
 IBAN = re.compile(r"[ :#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
-ACCOUNT = re.compile(r"(?: (?:number|no\.?))?[ :#=]{1,3}([0-9](?:[ -]?[0-9]){5,17})")
+ACCOUNT = re.compile(r"(?: (?:number|no\b\.?|is)){0,2}[ :#=]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,17})", re.I)
 SECRET = re.compile(r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?([A-Za-z0-9_+/.-]{8,})")
 
 
@@ -54,8 +54,7 @@ def _cues() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for parser, words in CUES.items():
         for word in words:
-            for form in {word, word.upper(), word.capitalize()}:
-                found.add_word(form, (parser, len(form)))
+            found.add_word(word, (parser, len(word)))
     found.make_automaton()
     return found
 
@@ -80,7 +79,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             spans[kind].append((kind, start, end))
         done[kind] = end
 
-    for last, (parser, length) in _cues().iter(text or ""):
+    text = text or ""
+    lowered = text.replace("İ", "i").lower()  # as long as the text: no other letter gets longer
+    for last, (parser, length) in _cues().iter(lowered):
         at = last + 1 - length
         if parser == "digit":
             if at >= done["ip"]:
