@@ -4,6 +4,10 @@ A rule is a row of ``RULES``: a measure and the range it has to lie in.  The
 whole table becomes one boolean expression per document, so the filter is a
 single pass over the corpus without user functions or shuffles.
 
+Function words tell prose from lists of names and keywords.  Those of the listed
+languages are known; a text mostly in another script than Latin has none to
+count, so the rule leaves it alone.
+
 A text that is NULL has no words.  It and the empty text fail the length rule.
 Repeated rows are judged one by one, each the same way.
 """
@@ -19,17 +23,30 @@ from taskpulse.sources.tables import table_path
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
-#: Frequent function words of English, French, German and Spanish, counted in lower case.
+#: Frequent function words, counted in lower case: English, French, German, Spanish, Italian, Portuguese, Dutch,
+#: Scandinavian languages, Polish, Czech, Romanian, Hungarian, Finnish, Turkish, Indonesian, Vietnamese.
 STOP_WORDS = (
     "the be to of and that have with is in it for on was as are "
     "le la les de des du et en un une que qui dans pour est "
     "der die das und ist ein eine zu den von mit nicht sich "
-    "el los las y del por con para se es una no su"
+    "el los las y del por con para se es una no su "
+    "il di che non per sono della gli "
+    "o os as e do da em um uma não ao "
+    "het een van op dat niet aan voor "
+    "och att det som på är av til og ikke "
+    "w i z na nie że jest do od "
+    "a je v ve že si pro "
+    "și cu nu din este "
+    "az és hogy nem egy "
+    "ja on ei oli että "
+    "ve bir bu için ile "
+    "yang dan di untuk dengan "
+    "và là của có không"
 ).split()
 
 
 class Rule(NamedTuple):
-    """A document passes if ``low <= measure <= high``; an open end is None."""
+    """A document passes if ``low <= measure <= high``, or without the measure; an open end is None."""
 
     name: str
     measure: str
@@ -55,7 +72,7 @@ BASE_RULES = ("too_short", "repeated_words")
 
 def _any_of(words: list[str]) -> str:
     """A pattern of the words, grouped by first letter so that few alternatives are tried at a place."""
-    groups = groupby(sorted(words), key=lambda w: w[0])
+    groups = groupby(sorted(set(words)), key=lambda w: w[0])
     return "|".join(f"{first}(?:{'|'.join(w[1:] for w in group)})" for first, group in groups)
 
 
@@ -91,7 +108,7 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")).alias("lines"))
     stop = f"(?:^|[{WHITE_SPACE}])(?:{_any_of(STOP_WORDS)})(?=[{WHITE_SPACE},.;:!?]|$)"
     counted = words.select(
-        "row", "words",
+        "row", "text", "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -106,11 +123,12 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     counted = counted.withColumn("windows", F.sort_array(windows)).drop("words")
     counted = counted.withColumn("n_repeat_words", F.coalesce(_covered_words(F.col("windows")), F.lit(0))).drop("windows")
     return counted.select(
-        "*",
+        *[c for c in counted.columns if c != "text"],
         _ratio(F.col("n_repeat_words"), F.col("n_words")).alias("repeat_ratio"),
         _ratio(F.col("word_chars"), F.col("n_words")).alias("mean_word_length"),
         _ratio(F.col("n_symbols"), F.col("word_chars")).alias("symbol_ratio"),
-        _ratio(F.col("n_stop_words"), F.col("n_words")).alias("stop_word_ratio"),
+        F.when(F.octet_length("text") <= 1.5 * F.length("text"),
+               _ratio(F.col("n_stop_words"), F.col("n_words"))).alias("stop_word_ratio"),
         _ratio(F.col("n_dup_lines"), F.col("n_lines")).alias("dup_line_ratio"),
         _ratio(F.col("n_bullet_lines"), F.col("n_lines")).alias("bullet_line_ratio"),
         _ratio(F.col("n_ellipsis_lines"), F.col("n_lines")).alias("ellipsis_line_ratio"))
