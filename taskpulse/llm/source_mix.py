@@ -162,14 +162,15 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def document_mix(spark: SparkSession, location: str) -> DataFrame:
-    """How many words a mix of one and a half times the corpus takes from each document."""
+    """How many words a mix of one and a half times the corpus takes from each document, and to which shards they go."""
     docs = spark.read.parquet(table_path(location, "documents"))
     docs = docs.select("doc_id", "source", n_words("text").alias("size"),
                        F.monotonically_increasing_id().alias("line")).checkpoint()
     drawn, sources = mixed(docs, F.col("size"), F.col("doc_id"))
-    rows = docs.withColumn("taken", F.lit(0).cast("long")).union(
-        drawn.select("row.*", F.col("size").alias("taken")))
-    taken = rows.groupBy("doc_id", "source", "size", "line").agg(F.sum("taken").alias("taken"))
+    rows = docs.withColumn("taken", F.lit(0).cast("long")).withColumn("shard", F.lit(None).cast("long")).union(
+        drawn.select("row.*", F.col("size").alias("taken"), "shard"))
+    taken = rows.groupBy("doc_id", "source", "size", "line").agg(
+        F.sum("taken").alias("taken"), F.array_sort(F.collect_list("shard")).alias("shards"))
     sources = sources.withColumnRenamed("source", "name")
     return taken.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", "shards")
