@@ -77,6 +77,18 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert [k for k, _ in found[40]] == best and set(range(1000, 1014)) < set(best)
 
 
+@pytest.mark.parametrize("sigma", [0.5, 1.0])
+def test_long_vectors_at_wide_angles_are_found(sigma):
+    random_ = np.random.default_rng(8)
+    vectors = random_.standard_normal((8000, 64))
+    vectors *= random_.lognormal(0, sigma, (8000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, hits = np.arange(8000), 0
+    for own, near, _ in nearest_vectors.nearest_in_shard(ids, vectors, ids[::80], vectors[::80], 20):
+        best = [k for k in np.argsort(-(vectors @ vectors[own]), kind="stable") if k != own][:20]
+        hits += len(set(best) & set(near.tolist()))
+    assert hits >= 0.9 * 20 * 100
+
+
 @pytest.mark.parametrize("n", [500, 2000])
 def test_copies_leave_room_for_other_neighbours(n):
     vectors = np.random.default_rng(5).standard_normal((n, 32))
@@ -110,3 +122,51 @@ def test_threads_follow_their_quotes(spark):
         (1, 4, 1, 1, None, "Who has the key?"), (1, 5, 3, 1, 1, "I do."), (1, 6, 5, 5, None, "Hm."),
         (2, 1, None, None, None, ""), (2, 2, 0, 0, None, None), (2, 3, 1, 1, None, ""), (2, 4, 2, 2, None, "")]
     assert quoted_threads.unquoted_threads(messages.limit(0)).count() == 0
+
+
+def test_quotes_that_were_wrapped_anew(spark):
+    # Made-up messages; some belong to no conversation.
+    said = "The boat leaves at nine on Friday, so please be at the pier by half past eight. Bring a warm coat and something to eat"
+    rows = [(None, 0, said), (None, 1, "I will bring tea."),
+            (None, 2, "On Monday Ann wrote:\n> The boat leaves at nine on Friday, so\n> please be at the pier by half\n> past eight.\nFine."),
+            (None, 3, "Good.\nOn 3 May 2024 Bob of the boat club\n<bob@example.org> wrote:\n\n> I will bring\n> tea.\n>\n"
+                      ">> Bring a warm coat\n>> and something to eat"),
+            (7, 0, "Bob wrote:\nnothing."), (7, 1, "> The boat leaves at nine on Friday")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string")
+    found = quoted_threads.unquoted_threads(messages).select("row.conv_id", "row.turn", "place", "thread", "reply_to", "own_text")
+    assert sorted(map(tuple, found.collect()), key=lambda r: (r[0] or 0, r[1])) == [
+        (None, 0, 1, 0, None, said), (None, 1, 3, 1, None, "I will bring tea."), (None, 2, 2, 0, 0, "Fine."),
+        (None, 3, 4, 1, 1, "Good."), (7, 0, 1, 0, None, "Bob wrote:\nnothing."), (7, 1, 2, 1, None, "")]
+
+
+def test_document_mix_takes_what_its_shards_hold(spark, tmp_path):
+    random.seed(12)
+    rows = [(k, random.choice(["a", "a", "b", None]), "w " * random.randint(0, 30)) for k in range(500)] + [(7, "a", "w w")] * 2
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = source_mix.document_mix(spark, str(tmp_path)).collect()
+    sizes, taken = Counter(), Counter()
+    for _, source, text in rows:
+        sizes[source] += len(text.split())
+    targets = dict(zip(("a", "b", None), source_targets_of(sizes)))
+    assert sorted((r.doc_id, r.size) for r in found) == sorted((k, len(text.split())) for k, _, text in rows)
+    sources = {k: source for k, source, _ in rows if k != 7}
+    for r in found:
+        source = sources.get(r.doc_id, "a")
+        assert r.taken == r.size * len(r.shards) <= 2 * r.size
+        taken[source] += r.taken
+        if r.doc_id != 7:
+            assert (r.source_size, r.target) == (sizes[source], pytest.approx(targets[source]))
+    assert all(abs(taken[s] - targets[s]) <= 31 for s in targets)
+
+
+def source_targets_of(sizes):
+    """Three sources by weights of 3, 1 and 2: each full one is capped, its excess goes to the others."""
+    names, weights = ["a", "b", None], {"a": 3, "b": 1, None: 2}
+    capped = set()
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in capped)
+        unit = left / max(1, sum(weights[s] for s in names if s not in capped))
+        over = {s for s in names if s not in capped and unit * weights[s] > 2 * sizes[s]}
+        if not over:
+            return [2 * sizes[s] if s in capped else unit * weights[s] for s in names]
+        capped |= over

@@ -24,7 +24,9 @@ def test_stages_hand_on_documents(spark, name, tmp_path):
 def test_documents_drawn_again_are_cut_anew(spark):
     text = "Several segmentations of one regularised document. " * 20
     docs = spark.createDataFrame([(k, text, "a" if k else "b") for k in range(40)], "doc_id long, text string, source string")
+    docs = docs.withColumn("draw", docs.doc_id)
     drawn = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert len(drawn) > len({r.doc_id for r in drawn})
     encoded = corpus_pipeline.encode_pieces(spark, spark.createDataFrame(drawn), "").collect()
     assert len({tuple(r.pieces) for r in encoded}) == len(drawn)
+    assert all(r.draw == r.doc_id for r in encoded)

@@ -1,5 +1,6 @@
 """Quality rules and personal data against plain Python versions."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -71,3 +72,43 @@ def test_masking(spark):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
     assert masked == {1: "Ask [EMAIL] or [PHONE].", 2: None, 3: "", 4: 'token = "[SECRET]"', 5: "IBAN [ACCOUNT]"}
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_cues_in_any_spelling():
+    # Made-up numbers and secrets.
+    token = "x1" * 60
+    found = {"Social Security number: 123-45-6789": "account", "Tax ID: 12-3456789": "account", "Passport No. X1234567": "account",
+             "Api Key: a1b2c3d4e5": "secret", "İİ PASSWORD = abcdefg1": "secret", f"https://bot:{token}@example": "login"}
+    for text, kind in found.items():
+        spans = [s for s in personal_data.find_spans(text) if s[0] not in PATTERNS]
+        assert [s[0] for s in spans] == [kind], text
+        assert text[spans[0][1]:spans[0][2]] in (text.split(": ")[-1], "X1234567", "abcdefg1", f"bot:{token}")
+
+
+def test_prose_of_other_languages_stays(spark):
+    polish = ("Stary dom stoi na skraju lasu i nie jest duży, ale w jego ogrodzie rosną jabłonie. Co roku na jesieni zbieramy owoce, "
+              "z których babcia robi dżem. Dzieci biegają do rzeki, a dziadek czyta gazetę przed domem. Wieczorem siedzimy przy ogniu i "
+              "śpiewamy piosenki, że aż słychać je w całej wsi. Potem wszyscy idą spać, bo rano trzeba wstać do pracy.")
+    russian = ("Старый дом стоит на краю леса, и в саду растут яблони. Каждую осень мы собираем плоды, из которых бабушка варит варенье. "
+               "Дети бегают к реке, а дедушка читает газету перед домом. Вечером мы сидим у костра и поём песни, которые слышно во всей "
+               "деревне. Потом все идут спать, потому что утром надо рано вставать на работу в поле за рекой.")
+    names = " ".join(f"Keyword{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(80))
+    docs = spark.createDataFrame([(1, polish, ""), (2, russian, ""), (3, names, "")], DOCS)
+    failed = {r[0]: r[1] for r in quality_rules.judge(docs).select("row.doc_id", "failed").collect()}
+    assert failed == {1: [], 2: [], 3: ["function_words"]}
+
+
+def test_document_quality_and_personal_data(spark, tmp_path):
+    """The jobs' digest columns against plain counts and patterns."""
+    texts = ODD_TEXTS + ["Ask jo@example.org, +1 202 555 0100 or 10.0.0.1; é 4111 1111 1111 1111. " * 9]
+    spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    for r in quality_rules.document_quality(spark, str(tmp_path)).collect():
+        n_words, *_, repeated = expected = counts(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (n_words < 50 or 100 * repeated > 50 * n_words) and not (r.base_failed and r.kept)
+    for r in personal_data.document_personal_data(spark, str(tmp_path)).collect():
+        text = texts[r.doc_id] or ""
+        spans = [(kind, *m.span()) for kind, p in PATTERNS.items() for m in re.finditer(p, text) if valid(kind, m[0])]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and r.spans.startswith(listed)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == kind for s in spans) for kind in PATTERNS]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -49,6 +50,29 @@ def test_article_in_several_parts():
     assert article_text.article_text(sections) == " ".join([*long, "Next", *short])
 
 
+def test_article_keeps_what_belongs_to_it():
+    def html(name, n):
+        return "".join(f"<p>{name} {k} {'text ' * 38}end.</p>" for k in range(n))
+
+    many = " ".join(f"a {k} end." for k in range(5))
+    links = "<li><a href=x>Another page</a></li>" * 6
+    pages = {
+        f"<article><div class=social-history>{html('s', 1)}</div><p class=notice-period>It is short.</p>{html('a', 5)}</article>":
+            f"s 0 end. It is short. {many}",
+        f"<article>{html('a', 5)}</article><article>{html('b', 2)}</article><div>other</div>": f"{many} b 0 end. b 1 end.",
+        f"<main><h1>T</h1><article>{html('a', 5)}</article><article>{html('b', 5)}</article></main>": f"{many} {many.replace('a ', 'b ')}",
+        f"<div><h1>Title</h1><p>A short lead.</p></div><div>{html('a', 5)}</div><div>The end.</div><div><a href=x>More.</a></div>":
+            f"Title A short lead. {many} The end.",
+        f"<main><ul>{links}</ul>{html('a', 5)}<div class=cookie-notice>We use cookies.</div></main>": many}
+    for page, text in pages.items():
+        assert article_text.article_text(f"<body>{page}</body>").replace("text ", "") in (text, f"T {text}")
+
+
+def test_unclosed_elements_take_linear_time():
+    elements = article_text.parse("<body>" + "<div>x</b>" * 20000)
+    assert len(elements) == 20002
+
+
 def test_article_of_odd_pages(spark):
     pages = {None: "", "": "", "plain &amp; simple": "plain & simple", "<!-- x": "", "<script>a": "", "a<br>b": "a b",
              "<nav>menu</nav>": "", "<article>" + "<div>" * 3000 + "deep": "deep",
@@ -75,6 +99,32 @@ def test_licenses_written_as_one_word(spark):
     assert {r.text: r.label for r in rows} == {text: [label] for text, label in found.items()}
 
 
+def test_contained_licenses_like_a_plain_comparison(spark):
+    """Long texts are compared in stretches, which must not change the result."""
+    random.seed(10)
+    parts = ["mit license", "apache license version 2 0", "gnu general public license", "version 3", "cc by", "sa 4 0", "word", "gplv2 only"]
+    texts = [" ".join(random.choices(parts, k=n)) for n in (5, 60, 400, 1500)]
+    for r in license_rules.find_licenses(frame(spark, texts)).collect():
+        plain = [p for p in r.places if not any(q.order < p.order and q.first <= p.first and q.end >= p.end for q in r.places)]
+        assert r.licenses == plain and plain
+
+
+def test_document_licenses(spark, tmp_path):
+    """Places of the plain names against a search word by word."""
+    random.seed(11)
+    parts = ["GNU General", "Public License", "Apache", "License", "CC", "BY", "-", "MIT", "\n", "é", "word"]
+    texts = [None, "", *(" ".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(150))]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    for r in license_rules.document_licenses(spark, str(tmp_path)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[r.doc_id] or "").lower())
+        found = [(k, label) for name, label in license_rules.NAMES.items() for k in range(len(words))
+                 if words[k:k + len(name.split())] == name.split()]
+        starts = [k for k, _ in found]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(found), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in found}))
+        assert set(r.base_labels.split(",")) <= set(r.labels.split(",")) | {""} and 0 <= r.score <= 1
+
+
 def test_signatures_are_many_and_gated():
     rules = license_rules.read_signatures()
     assert len(rules) > 200 and all(r.keyword and r.pattern for r in rules)
