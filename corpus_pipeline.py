@@ -30,14 +30,21 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> D
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
+def _draw_columns(columns: list[str]) -> list[str]:
+    """Columns named like the one that tells draws apart, the shortest name first."""
+    return sorted((c for c in columns if c.lower().rstrip("_") == "draw"), key=len)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents drawn to the sources' target sizes, some of them repeatedly, in shuffled shards."""
-    return source_mix.mix_sources(docs, draw_column="draw")
+    taken = _draw_columns(docs.columns)
+    return source_mix.mix_sources(docs, draw_column=f"{taken[-1]}_" if taken else "draw")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each drawn document with its pieces; one that is drawn again is cut anew."""
-    return piece_encoding.encode_texts(docs, key_columns=("doc_id", "draw")).drop("draw")
+    draw = _draw_columns(docs.columns)[-1]
+    return piece_encoding.encode_texts(docs, key_columns=("doc_id", draw)).drop(draw)
 
 
 STAGES = [
