@@ -141,22 +141,16 @@ def drill_exact(facts: DataFrame, cell: Cell) -> DataFrame:
             .select("metric", "task_id"))
 
 
-def _metric_rows(facts: DataFrame) -> DataFrame:
-    """Each fact row twice: once under 'total', once under its status."""
-    return facts.select(*KPI_KEYS, "task_id",
-                        F.explode(F.array(F.lit("total"), F.col("status"))).alias("metric"))
-
-
 def drill_cells(facts: DataFrame, requests: DataFrame) -> DataFrame:
     """The tasks each requested cell counted, for a whole table of requests at once.
 
-    One equi-join on the four keys (NULL-safe) and the metric; the fact side is
-    doubled instead of joined with an OR, so every match is a hash-key match.
-    Repeated requests each get their rows; a cell that does not exist gives none.
+    One equi-join on the four keys (NULL-safe), so each fact is shuffled once
+    at most; the metric is compared while rows are joined.  Repeated requests
+    each get their rows; a cell that does not exist gives none.
     """
     req = requests.select("request_id", *KPI_KEYS, metric_of(F.col("metric")).alias("metric"))
-    rows = _metric_rows(facts)
-    cond = [req[k].eqNullSafe(rows[k]) for k in KPI_KEYS] + [req["metric"] == rows["metric"]]
+    rows = facts.select(*KPI_KEYS, "task_id", "status")
+    cond = [req[k].eqNullSafe(rows[k]) for k in KPI_KEYS] + [(req["metric"] == "total") | (req["metric"] == rows["status"])]
     return req.join(rows, cond).select(req["request_id"], rows["task_id"])
 
 
