@@ -82,21 +82,23 @@ def thread_starts(replies: DataFrame) -> DataFrame:
             return threads
 
 
-def _placed(messages: DataFrame) -> DataFrame:
-    """Number each conversation's messages by thread and turn in ``place``.
+def _places(messages: DataFrame) -> DataFrame:
+    """(conversation, turn, thread, before): how many messages of the conversation come before those of a turn.
 
-    They are sorted into ranges, so that a long conversation takes several tasks,
-    and a message's number is its distance from the first of its conversation.
+    Only keys are sorted, into ranges, so a long conversation takes several tasks and texts stay where they are.
     """
-    ranges = messages.orderBy("conversation", "thread", "turn").withColumn("at", F.monotonically_increasing_id()).checkpoint()
-    part, line = F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1)
-    sizes = ranges.groupBy(part).agg(F.count("*").alias("size"))  # one row per range
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")).checkpoint()
-    firsts = ranges.groupBy("conversation").agg(F.min("at").alias("at")).withColumn("part", part)
-    firsts = firsts.join(offsets, "part").select("conversation", (F.col("offset") + line).alias("first"))
-    return ranges.withColumn("part", part).join(offsets, "part").join(firsts, "conversation").withColumn(
-        "place", F.col("offset") + line - F.col("first") + 1)
+    turns = messages.groupBy("conversation", "thread", "turn").agg(F.count("*").alias("size"))
+    ranges = turns.orderBy("conversation", "thread", "turn").withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    ranges = ranges.withColumn("part", F.shiftright("at", 33))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = ranges.groupBy("part").agg(F.sum("size").alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("part").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.col("offset") + F.coalesce(F.col("inside"), F.lit(0))).alias("before")
+    placed = ranges.withColumn("inside", F.sum("size").over(inside)).join(offsets, "part").select(
+        "conversation", "turn", "thread", before)
+    firsts = placed.groupBy("conversation").agg(F.min("before").alias("first"))
+    return placed.join(firsts, "conversation").select("conversation", "turn", "thread", (F.col("before") - F.col("first")).alias("before"))
 
 
 def unquoted_threads(messages: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn",
@@ -109,7 +111,9 @@ def unquoted_threads(messages: DataFrame, conversation_column: str = "conv_id",
     named = messages.select(F.struct("*").alias("row"), F.struct(F.col(conversation_column).alias("id")).alias("conversation"),
                             F.col(turn_column).cast("long").alias("turn"), F.col(text_column).alias("text"))
     replies = quoted_sources(named.drop("row")).checkpoint()
-    placed = named.join(replies, ["conversation", "turn"], "left").join(thread_starts(replies), ["conversation", "turn"], "left")
-    placed = placed.select("conversation", "turn", F.coalesce("thread", "turn").alias("thread"), "reply_to", "row",
-                           own_text(F.col("text")).alias("own_text"))
-    return _placed(placed).select("row", F.col("place").cast("int").alias("place"), "thread", "reply_to", "own_text")
+    turns = named.select("conversation", "turn").join(thread_starts(replies), ["conversation", "turn"], "left")
+    turns = _places(turns.withColumn("thread", F.coalesce("thread", "turn"))).join(replies, ["conversation", "turn"], "left")
+    key = F.struct("conversation", "turn").alias("key")
+    placed = named.select(key, "row", "text").join(turns.select(key, "thread", "reply_to", "before"), "key")
+    place = F.col("before") + F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return placed.select("row", place.cast("int").alias("place"), "thread", "reply_to", own_text(F.col("text")).alias("own_text"))
