@@ -4,8 +4,12 @@ broadcast; filters pushed into the Parquet scans."""
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from taskpulse.operators import changelog, incremental, lifecycle
+from taskpulse.operators.replay import _scan_chunks, dedupe_changes, replay_log, transitions
 from taskpulse.plans import audit_jobs, drilldowns, kpi_reports, kpi_steps, lifecycle_jobs
+from taskpulse.sources import load_tables
 
 # Jobs that write as they run or loop over batches are covered by their own tests.
 SKIP = {"task_incremental_merge", "task_apply_in_batches", "task_kpi", "kpi_list", "kpi_pivot",
@@ -49,3 +53,13 @@ def test_change_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(lifecycle_jobs.late_change_report(spark, sf_small))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "stage_id" not in scan and "change_id" in scan
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_replay_sorts_each_day_of_a_task_once(spark, sf_tiny):
+    changes = load_tables(spark, sf_tiny).task_changes.withColumn("closed", F.col("sets_stage"))
+    plan = _scan_chunks(transitions(changes).repartition("task_id", "chunk"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Sort [") == 1
