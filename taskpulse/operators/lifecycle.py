@@ -8,7 +8,7 @@ stored period beats the dates when the KPI picks a task's year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from taskpulse.functions import period_quarter, period_year
 from taskpulse.operators.replay import (
@@ -106,21 +106,31 @@ def replay_onto_snapshot(tasks: DataFrame, changes: DataFrame, chunk_unit: str =
 
 
 def apply_changes(tasks: DataFrame, changes: DataFrame, chunk_unit: str = "day") -> DataFrame:
-    """A new snapshot: touched tasks replayed from their snapshot row, others unchanged.
+    """A new snapshot: changed tasks brought up to date from their snapshot row, others unchanged.
 
-    ``changes`` are de-duplicated and carry a ``closed`` flag.  Touched tasks
+    ``changes`` are de-duplicated and carry a ``closed`` flag.  Changed tasks
     get ``write_date`` = their last applied change and a recomputed period;
-    new tasks have a NULL name.
+    new tasks have a NULL name.  The changes are first reduced to their effect
+    on each task, so the snapshot is joined, and moved, only once.
     """
-    final = replay_onto_snapshot(tasks, changes, chunk_unit)
-    names = tasks.select("task_id", "task_name")
-    touched_rows = (final.join(names, "task_id", "left")
-                    .select("task_id", "project_id", "stage_id", "task_name",
-                            F.col("create_time").alias("create_date"),
-                            F.col("last_changed_at").alias("write_date"),
-                            "done_date", "active", "x_year", "x_quarter"))
-    untouched = tasks.join(final.select("task_id"), "task_id", "left_anti").select(*TASK_COLUMNS)
-    return untouched.unionByName(touched_rows)
+    effects = Replay(changes, chunk_unit).effects().select("task_id", F.struct("*").alias("new"))
+    rows = tasks.withColumn("known", F.lit(True)).join(effects, "task_id", "full")
+
+    def latest(field: str, column: str) -> Column:
+        return F.when(F.col(f"new.{field}").isNotNull(), F.col(f"new.{field}.v")).otherwise(F.col(column)).alias(column)
+
+    missing = F.when(F.col("known"), F.col("active")).otherwise(F.lit(True))
+    done = F.when(F.col("new.was_reset"), F.col("new.done_date")).otherwise(F.coalesce("done_date", "new.done_date"))
+    changed = F.col("new").isNotNull()
+    rows = rows.withColumn("active", missing).select(
+        "task_id", latest("project_id", "project_id"), latest("stage_id", "stage_id"), "task_name",
+        latest("create_time", "create_date"), F.coalesce("new.last_changed_at", "write_date").alias("write_date"),
+        F.when(changed, done).otherwise(F.col("done_date")).alias("done_date"), latest("active", "active"),
+        "x_year", "x_quarter", changed.alias("changed"))
+    date = F.coalesce("done_date", "create_date")
+    return rows.withColumns({
+        "x_year": F.when(F.col("changed"), period_year(date)).otherwise(F.col("x_year")),
+        "x_quarter": F.when(F.col("changed"), period_quarter(date)).otherwise(F.col("x_quarter"))}).select(*TASK_COLUMNS)
 
 
 def fill_done_dates(tasks: DataFrame, changes: DataFrame, stages: DataFrame, export_time) -> DataFrame:

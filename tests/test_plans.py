@@ -63,3 +63,9 @@ def test_replay_sorts_each_day_of_a_task_once(spark, sf_tiny):
     changes = load_tables(spark, sf_tiny).task_changes.withColumn("closed", F.col("sets_stage"))
     plan = _scan_chunks(transitions(changes).repartition("task_id", "chunk"))._jdf.queryExecution().executedPlan().toString()
     assert plan.split("== Initial Plan ==")[-1].count("Sort [") == 1
+
+
+def test_changes_are_applied_with_one_join_of_the_snapshot(spark, sf_tiny):
+    t = load_tables(spark, sf_tiny)
+    plan = _optimized(lifecycle.apply_changes(t.tasks, t.task_changes.withColumn("closed", F.col("sets_stage"))))
+    assert plan.count("Join ") == 1 and plan.count("task_name#") > 0
