@@ -69,3 +69,15 @@ def test_changes_are_applied_with_one_join_of_the_snapshot(spark, sf_tiny):
     t = load_tables(spark, sf_tiny)
     plan = _optimized(lifecycle.apply_changes(t.tasks, t.task_changes.withColumn("closed", F.col("sets_stage"))))
     assert plan.count("Join ") == 1 and plan.count("task_name#") > 0
+
+
+def test_completion_log_searches_only_earlier_batches(spark, sf_tiny, tmp_path, monkeypatch):
+    t = load_tables(spark, sf_tiny)
+    seen = []
+    monkeypatch.setattr(incremental, "dedupe_changes", lambda changes: seen.append(_optimized(changes)) or dedupe_changes(changes))
+    log = incremental.CompletionLog(spark, str(tmp_path / "log"), t.stages)
+    log.apply_batch(0, t.task_changes)
+    assert seen[0].startswith("Union")
+    log.apply_batch(1, t.task_changes.limit(50))
+    want = changelog.completion_events(replay_log(t.task_changes, t.stages).history())
+    assert sorted(map(tuple, log.events().collect())) == sorted(map(tuple, want.collect()))
