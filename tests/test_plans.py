@@ -81,3 +81,9 @@ def test_completion_log_searches_only_earlier_batches(spark, sf_tiny, tmp_path,
     log.apply_batch(1, t.task_changes.limit(50))
     want = changelog.completion_events(replay_log(t.task_changes, t.stages).history())
     assert sorted(map(tuple, log.events().collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_task_states_need_no_join_by_task(spark, sf_tiny):
+    t = load_tables(spark, sf_tiny)
+    summaries = incremental.summarise(t.task_changes.withColumn("closed", F.lit(False)))
+    assert "Join " not in _optimized(incremental.states_of(summaries))
